@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star as S
-from tunestar.plans import audits, reports
+from tunestar.plans import audits, logfiles, reports
 from tunestar.schema import DM_ARTISTS, DM_SONGS, DM_TIME, DM_USERS, FT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
-from tunestar.session import new_database_name
+from tunestar.session import new_database_name, new_workspace
+from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
-from tunestar.warehouse import Warehouse
+from tunestar.warehouse import Warehouse, pipeline
+from tunestar.warehouse.incremental import IncrementalLogLoader
 
 
 def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -134,3 +136,109 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _seven_tables(spark, data_dir)
     order = [STAGING_EVENTS, STAGING_SONGS, FT_SONGPLAYS, DM_USERS, DM_SONGS, DM_ARTISTS, DM_TIME]
     return audits.profile_tables({t.name: tables[t.name] for t in order})
+
+
+# --- raw JSON loads ----------------------------------------------------------
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines -> stored staging_events; rejected lines quarantined."""
+    wh = _fresh_warehouse(spark, "load")
+    wh.create_tables([STAGING_EVENTS])
+    classified = J.persisted(J.classify_log_lines(T.log_lines(spark, data_dir)))
+    try:
+        quarantine = f"{new_workspace(spark, 'quarantine')}/events"
+        J.rejected_rows(classified, ["path", "line_no", "line"]).write.parquet(quarantine)
+        wh.insert(J.accepted_rows(classified, STAGING_EVENTS), STAGING_EVENTS.name)
+    finally:
+        classified.unpersist()
+    return wh.table(STAGING_EVENTS.name)
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw song files -> stored staging_songs; rejected files quarantined."""
+    wh = _fresh_warehouse(spark, "load")
+    wh.create_tables([STAGING_SONGS])
+    classified = J.persisted(J.classify_song_files(T.song_files(spark, data_dir)))
+    try:
+        quarantine = f"{new_workspace(spark, 'quarantine')}/songs"
+        J.rejected_rows(classified, ["path", "body"]).write.parquet(quarantine)
+        wh.insert(J.accepted_rows(classified, STAGING_SONGS), STAGING_SONGS.name)
+    finally:
+        classified.unpersist()
+    return wh.table(STAGING_SONGS.name)
+
+
+def event_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.event_load_errors(T.log_lines(spark, data_dir))
+
+
+def song_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.song_load_errors(T.song_files(spark, data_dir))
+
+
+def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logfiles.log_file_inventory(T.log_lines(spark, data_dir))
+
+
+def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logfiles.duplicate_log_lines(T.log_lines(spark, data_dir))
+
+
+def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logfiles.late_log_lines(T.log_lines(spark, data_dir))
+
+
+def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log file by file into staging; a rerun finds nothing new."""
+    loader = IncrementalLogLoader(spark, new_workspace(spark, "incremental-log-load"))
+    lines = T.log_lines(spark, data_dir)
+    loader.run(lines)
+    loader.run(lines)
+    return loader.loaded_files()
+
+
+# --- the warehouse job -------------------------------------------------------
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset, load raw JSON into staging, build the star, report row counts."""
+    wh = _fresh_warehouse(spark, "etl")
+    quarantine = new_workspace(spark, "quarantine")
+    return pipeline.run_etl(wh, T.log_lines(spark, data_dir), T.song_files(spark, data_dir), quarantine)
+
+
+def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse job twice without a reset: every table doubles."""
+    wh = _fresh_warehouse(spark, "etl")
+    lines, files = T.log_lines(spark, data_dir), T.song_files(spark, data_dir)
+    pipeline.run_etl(wh, lines, files, new_workspace(spark, "quarantine"))
+    return pipeline.run_etl(wh, lines, files, new_workspace(spark, "quarantine"), reset=False)
+
+
+def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Staging taken row for row from the typed datasets, star built and stored."""
+    wh = _fresh_warehouse(spark, "star")
+    wh.reset()
+    events, songs = _staging(spark, data_dir)
+    wh.insert(events, STAGING_EVENTS.name)
+    wh.insert(songs, STAGING_SONGS.name)
+    pipeline.insert_star(wh)
+    return wh
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four reports, in order, over the stored warehouse."""
+    return pipeline.run_reports(_stored_star(spark, data_dir))
+
+
+ADHOC_EXAMPLE_SQL = """
+SELECT t.year, t.month, f.level, count(*) AS plays, count(DISTINCT f.user_id) AS users
+FROM ft_songplays f JOIN dm_time t ON f.start_time = t.start_time
+GROUP BY t.year, t.month, f.level
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ADHOC_EXAMPLE_SQL, args: dict | None = None) -> DataFrame:
+    """Any user-written Spark SQL over the stored warehouse tables."""
+    return pipeline.adhoc_sql(spark, _stored_star(spark, data_dir), text, args)
