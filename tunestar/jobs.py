@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star as S
-from tunestar.plans import audits, logfiles, reports
+from tunestar.plans import activity, approx, audits, catalogue, logfiles, reports, songplays
 from tunestar.schema import DM_ARTISTS, DM_SONGS, DM_TIME, DM_USERS, FT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from tunestar.session import new_database_name, new_workspace
 from tunestar.sources import json_load as J
@@ -242,3 +242,154 @@ GROUP BY t.year, t.month, f.level
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ADHOC_EXAMPLE_SQL, args: dict | None = None) -> DataFrame:
     """Any user-written Spark SQL over the stored warehouse tables."""
     return pipeline.adhoc_sql(spark, _stored_star(spark, data_dir), text, args)
+
+
+# --- listening activity ------------------------------------------------------
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.listen_events(spark, data_dir)
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_users(_events(spark, data_dir))
+
+
+def hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_plays(_events(spark, data_dir))
+
+
+def weekday_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekday_plays(_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(_events(spark, data_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.sessionize_by_gap(_events(spark, data_dir))
+
+
+def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_songs_per_day(_events(spark, data_dir))
+
+
+def top_artist_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_artist_per_location(_events(spark, data_dir))
+
+
+def level_plays_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.level_plays_daily(_events(spark, data_dir))
+
+
+def user_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_listening_time(_events(spark, data_dir))
+
+
+def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.page_counts(_events(spark, data_dir))
+
+
+def new_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.new_listeners_daily(_events(spark, data_dir))
+
+
+def subscription_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.subscription_changes_daily(_events(spark, data_dir))
+
+
+def heavy_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.heavy_listeners(_events(spark, data_dir))
+
+
+def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repeat_listens(_events(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.retention_cohorts(_events(spark, data_dir))
+
+
+def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_daily(_events(spark, data_dir))
+
+
+def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.song_transitions(_events(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_users(_events(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level validity intervals per user, written as a table and read back."""
+    path = f"{new_workspace(spark, 'user-level-history')}/history"
+    activity.user_level_history(_events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- catalogue and songplay analytics ----------------------------------------
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.artist_name_variants(T.song_catalog(spark, data_dir))
+
+
+def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.title_collisions(T.song_catalog(spark, data_dir))
+
+
+def catalogue_song_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.catalogue_song_conflicts(T.song_catalog(spark, data_dir))
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = _staging(spark, data_dir)
+    return catalogue.unmatched_plays(events, songs)
+
+
+def play_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = _staging(spark, data_dir)
+    return catalogue.play_match_rate_daily(events, songs)
+
+
+def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return songplays.plays_by_release_decade(star["ft_songplays"], star["dm_songs"])
+
+
+def song_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songplays.song_popularity_rank(_star(spark, data_dir)["ft_songplays"])
+
+
+def artist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songplays.artist_play_share(_star(spark, data_dir)["ft_songplays"])
+
+
+def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songplays.artist_cooccurrence(_star(spark, data_dir)["ft_songplays"])
+
+
+# --- approximate and sampled answers -----------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_events(spark, data_dir))
+
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_song(_star(spark, data_dir)["ft_songplays"])
+
+
+def approx_plays_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_plays_per_user_quantiles(_events(spark, data_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_songs(_events(spark, data_dir))
+
+
+def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_plays_by_level(_events(spark, data_dir))
