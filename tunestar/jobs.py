@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star as S
 from tunestar.plans import activity, approx, audits, catalogue, logfiles, reports, songplays
-from tunestar.schema import DM_ARTISTS, DM_SONGS, DM_TIME, DM_USERS, FT_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from tunestar.schema import (
+    DM_ARTISTS,
+    DM_SONGS,
+    DM_TIME,
+    DM_USERS,
+    FT_SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+)
 from tunestar.session import new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
-from tunestar.warehouse import Warehouse, pipeline
+from tunestar.warehouse import Warehouse, layout, merge, pipeline
 from tunestar.warehouse.incremental import IncrementalLogLoader
 
 
@@ -393,3 +402,48 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_plays_by_level(_events(spark, data_dir))
+
+
+# --- layouts and merges ------------------------------------------------------
+
+
+def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """The fact stored bucketed and sorted by artist_id, read back."""
+    events, songs = _staging(spark, data_dir)
+    db = new_database_name("layout")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    table = f"`{db}`.`ft_songplays`"
+    layout.write_bucketed(S.build_ft_songplays(events, songs), table, "artist_id", buckets)
+    return spark.table(table)
+
+
+def write_time_sorted(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """dm_time stored in disjoint, sorted start_time ranges, read back."""
+    path = f"{new_workspace(spark, 'time-sorted')}/dm_time"
+    layout.write_range_sorted(S.build_dm_time(_events(spark, data_dir)), path, "start_time", partitions)
+    return spark.read.parquet(path)
+
+
+def write_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact exported as year=/month= Parquet folders; rows per folder."""
+    events, songs = _staging(spark, data_dir)
+    path = f"{new_workspace(spark, 'songplays-by-month')}/ft_songplays"
+    layout.write_by_year_month(S.build_ft_songplays(events, songs), path, "start_time")
+    return layout.folder_counts(spark, path)
+
+
+def incremental_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log into the star as a batch, then merge the same batch again
+    (a re-delivery); the second merge adds nothing.  Rows per star table."""
+    events, songs = _staging(spark, data_dir)
+    wh = _fresh_warehouse(spark, "merge")
+    merge.merge_star_batch(wh, events, songs)
+    merge.merge_star_batch(wh, events, songs)
+    return audits.table_counts({t.name: wh.table(t.name) for t in STAR_TABLES})
+
+
+def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest attributes per user, merged into a stored users table."""
+    table = merge.LatestUsersTable(spark, f"{new_workspace(spark, 'users-latest')}/users")
+    table.merge(_events(spark, data_dir))
+    return table.read()
