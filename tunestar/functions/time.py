@@ -49,3 +49,24 @@ def calendar_parts(ts: Column) -> list[Column]:
 def iso_week_start(ts: Column) -> Column:
     """The Monday date that starts the ISO week of ts."""
     return F.date_trunc("week", ts).cast("date")
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """UTC wall-clock TIMESTAMP_NTZ to the TIMESTAMP instant it denotes.
+
+    Event-time watermarks and windows need TIMESTAMP; going through epoch
+    microseconds keeps the conversion independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """TIMESTAMP instant back to its UTC wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH))
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the UTC hour holding ts, computed on epoch seconds so no
+    session time zone can shift it."""
+    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), ts)
+    return F.timestamp_add("SECOND", F.floor(seconds / 3600) * 3600, F.expr(_EPOCH))

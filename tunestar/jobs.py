@@ -25,6 +25,7 @@ from tunestar.session import new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
 from tunestar.warehouse import Warehouse, layout, merge, pipeline
+from tunestar.streaming import log_streams as streams
 from tunestar.warehouse.incremental import IncrementalLogLoader
 
 
@@ -447,3 +448,55 @@ def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merge.LatestUsersTable(spark, f"{new_workspace(spark, 'users-latest')}/users")
     table.merge(_events(spark, data_dir))
     return table.read()
+
+
+# --- streaming -----------------------------------------------------------------
+# Each job replays a landed dataset as a stream (its file is the stream's only
+# input file), runs until the available input is consumed, and returns the sink.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_workspace(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_workspace(spark, "stream-log-ingest")
+    lines = streams.line_stream(spark, data_dir, "log_lines.parquet")
+    streams.ingest_log_stream(lines, f"{root}/staging", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return streams.read_batches(spark, f"{root}/staging", streams.EVENT_SCHEMA)
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-dedup")
+    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    streams.dedup_event_stream(events, out, checkpoint).awaitTermination()
+    return spark.read.schema(streams.EVENT_SCHEMA).parquet(out)
+
+
+def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-hourly")
+    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    streams.plays_per_hour_stream(events, out, checkpoint).awaitTermination()
+    return streams.plays_per_hour_result(spark, out, _events(spark, data_dir))
+
+
+def stream_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-song-counts")
+    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    streams.song_play_counts_stream(events, out, checkpoint).awaitTermination()
+    return streams.song_play_counts(spark, out)
+
+
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-sessions")
+    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    streams.session_windows_stream(events, out, checkpoint).awaitTermination()
+    return streams.session_windows_result(spark, out, _events(spark, data_dir))
+
+
+def stream_user_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-users")
+    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    streams.user_latest_level_stream(events, out, checkpoint).awaitTermination()
+    return merge.LatestUsersTable(spark, out).read()
