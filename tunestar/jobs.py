@@ -8,7 +8,10 @@ earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunestar.ml import churn, recommend, segments
+from tunestar.operators import graph
 from tunestar.operators import star as S
 from tunestar.plans import activity, approx, audits, catalogue, logfiles, reports, songplays
 from tunestar.schema import (
@@ -21,7 +24,7 @@ from tunestar.schema import (
     STAGING_SONGS,
     STAR_TABLES,
 )
-from tunestar.session import new_database_name, new_workspace
+from tunestar.session import ensure_checkpoint_dir, new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
 from tunestar.warehouse import Warehouse, layout, merge, pipeline
@@ -500,3 +503,29 @@ def stream_user_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.user_latest_level_stream(events, out, checkpoint).awaitTermination()
     return merge.LatestUsersTable(spark, out).read()
+
+
+# --- models and graph ranking ------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores per user from a model trained on training users and saved."""
+    model_path = f"{new_workspace(spark, 'churn-model')}/model"
+    return churn.churn_scores(_events(spark, data_dir), model_path)
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed catalogue songs per user from implicit ALS on play counts."""
+    ensure_checkpoint_dir(spark)
+    return recommend.recommend_songs(_star(spark, data_dir)["ft_songplays"])
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segments per user by k-means over their profiles."""
+    return segments.user_segments(_events(spark, data_dir))
+
+
+def artist_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of artists over direct listening transitions."""
+    nodes, edges = activity.artist_transition_graph(_events(spark, data_dir))
+    return graph.pagerank(nodes, edges).select(F.col("node").alias("artist"), "rank")

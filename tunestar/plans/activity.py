@@ -419,3 +419,19 @@ SELECT userId AS user_id, level, ts AS valid_from, lead(ts) OVER (PARTITION BY u
        lead(ts) OVER (PARTITION BY userId ORDER BY ts, level) IS NULL AS is_current
 FROM b
 """
+
+
+def artist_transition_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of direct listening transitions between artists.
+
+    Nodes are the distinct artist texts among plays; an edge A -> B counts the
+    transitions (as in song_transitions) from A to a different artist B.
+    """
+    nodes = distinct_plays(events).where(F.col("artist").isNotNull()).select(F.col("artist").alias("node")).distinct()
+    moves = song_transitions(events)
+    edges = (
+        moves.where(F.col("from_artist") != F.col("to_artist"))
+        .groupBy(F.col("from_artist").alias("src"), F.col("to_artist").alias("dst"))
+        .agg(F.sum("n").cast("double").alias("weight"))
+    )
+    return nodes, edges
