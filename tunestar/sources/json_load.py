@@ -66,36 +66,55 @@ def _convert(raw: Column, col: ColumnSpec) -> tuple[Column, Column]:
 def classify(records: DataFrame, spec: TableSpec, text_col: str) -> DataFrame:
     """Every input row plus the spec's typed columns, `_status` (blank,
     rejected or accepted) and `_reason`, a short text naming the first problem
-    of a rejected record.  Typed columns are NULL unless the row is accepted."""
+    of a rejected record.  Typed columns are NULL unless the row is accepted.
+
+    The text is parsed once per row: one projection holds the parse and one
+    struct of every field as text.  The classified row is emitted through a
+    generator, so later filters on `_status` stay above it and cannot copy the
+    parse into each filtered expression.
+    """
     text = F.col(text_col)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    n_values = F.array_size(F.try_variant_get(F.col("_v"), "$", "array<variant>"))
-    single_object = (n_values == 1) & F.ltrim(text).startswith("{")
-
+    fields = ", ".join(f"`{c.name}`: string" for c in spec.columns)
     keep = list(records.columns)
-    staged = records.select(*keep, parsed.alias("_v"), text.rlike(r"^\s*$").alias("_blank"))
+    staged = records.select(
+        *keep,
+        text.rlike(r"^\s*$").alias("_blank"),
+        ((F.array_size(F.try_variant_get(parsed, "$", "array<variant>")) == 1) & F.ltrim(text).startswith("{")).alias(
+            "_single"
+        ),
+        F.try_variant_get(parsed, "$[0]", f"struct<{fields}>").alias("_raw"),
+    )
+
+    typed = staged.select(
+        *keep,
+        "_blank",
+        "_single",
+        *[e for col in spec.columns for e in _typed_and_flag(col)],
+    )
 
-    values = []
     reason = F.when(F.col("_blank"), F.lit(None).cast("string")).when(
-        ~F.coalesce(single_object, F.lit(False)), F.lit("not exactly one JSON object without repeated keys")
+        ~F.coalesce(F.col("_single"), F.lit(False)), F.lit("not exactly one JSON object without repeated keys")
     )
     for col in spec.columns:
-        raw = F.try_variant_get(F.col("_v"), f"$[0]['{col.name}']", "string")
-        value, failed = _convert(raw, col)
-        values.append(value.alias(col.name))
-        reason = reason.when(failed, F.lit(f"value of {col.name} does not convert to its type"))
+        reason = reason.when(F.col(f"_bad_{col.name}"), F.lit(f"value of {col.name} does not convert to its type"))
+    with_reason = typed.select(*keep, "_blank", *spec.column_names, reason.alias("_reason"))
 
-    typed = staged.select(*keep, "_blank", *values, reason.alias("_reason"))
     accepted = ~F.col("_blank") & F.col("_reason").isNull()
-    status = (
-        F.when(F.col("_blank"), F.lit(BLANK)).when(F.col("_reason").isNotNull(), F.lit(REJECTED)).otherwise(F.lit(ACCEPTED))
+    status = F.when(F.col("_blank"), F.lit(BLANK)).when(F.col("_reason").isNotNull(), F.lit(REJECTED)).otherwise(
+        F.lit(ACCEPTED)
     )
-    return typed.select(
-        *keep,
-        *[F.when(accepted, F.col(c.name)).alias(c.name) for c in spec.columns],
+    row = F.struct(
+        *[F.when(accepted, F.col(c)).alias(c) for c in spec.column_names],
         status.alias("_status"),
-        "_reason",
+        F.col("_reason"),
     )
+    return with_reason.select(*keep, F.inline(F.array(row)))
+
+
+def _typed_and_flag(col: ColumnSpec) -> list[Column]:
+    value, failed = _convert(F.col("_raw")[col.name], col)
+    return [value.alias(col.name), failed.alias(f"_bad_{col.name}")]
 
 
 def accepted_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
@@ -123,9 +142,23 @@ def fail_on_reject(classified: DataFrame, spec: TableSpec) -> DataFrame:
 # --- the activity log -------------------------------------------------------
 
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread raw records over all cores when the scan yields fewer splits.
+
+    Parsing costs far more per row than moving the text, so a few large
+    unsplittable files are redistributed round-robin first.  Inputs that
+    already have a split per core (any sizeable landing folder) are left as
+    they are, so no shuffle is added at scale.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """log lines (path, line_no, line) classified by the staging_events rules."""
-    return classify(lines, STAGING_EVENTS, "line")
+    return classify(spread_for_parsing(lines), STAGING_EVENTS, "line")
 
 
 def load_staging_events(lines: DataFrame) -> DataFrame:
@@ -143,7 +176,7 @@ def event_load_errors(lines: DataFrame) -> DataFrame:
 
 def classify_song_files(files: DataFrame) -> DataFrame:
     """song files (path, body) classified by the staging_songs rules."""
-    return classify(files, STAGING_SONGS, "body")
+    return classify(spread_for_parsing(files), STAGING_SONGS, "body")
 
 
 def load_staging_songs(files: DataFrame) -> DataFrame:
