@@ -82,7 +82,10 @@ def build_dm_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_ft_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays matched to the catalogue, de-duplicated, with unique ids, stored."""
     events, songs = _staging(spark, data_dir)
-    return _build_and_store(spark, FT_SONGPLAYS.name, S.build_ft_songplays(events, songs))
+    wh = _fresh_warehouse(spark, "build")
+    wh.create_tables([FT_SONGPLAYS])
+    wh.insert(S.songplay_rows(events, songs), FT_SONGPLAYS.name, id_start=0)
+    return wh.table(FT_SONGPLAYS.name)
 
 
 # --- reports -----------------------------------------------------------------
@@ -417,7 +420,7 @@ def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int =
     db = new_database_name("layout")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     table = f"`{db}`.`ft_songplays`"
-    layout.write_bucketed(S.build_ft_songplays(events, songs), table, "artist_id", buckets)
+    layout.write_bucketed(S.songplay_rows(events, songs), table, "artist_id", buckets, id_column="songplay_id")
     return spark.table(table)
 
 
@@ -432,7 +435,7 @@ def write_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame
     """The fact exported as year=/month= Parquet folders; rows per folder."""
     events, songs = _staging(spark, data_dir)
     path = f"{new_workspace(spark, 'songplays-by-month')}/ft_songplays"
-    layout.write_by_year_month(S.build_ft_songplays(events, songs), path, "start_time")
+    layout.write_by_year_month(S.songplay_rows(events, songs), path, "start_time", id_column="songplay_id", files_per_month=4)
     return layout.folder_counts(spark, path)
 
 

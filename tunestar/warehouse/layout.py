@@ -15,16 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators.keys import with_surrogate_id
 
-def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> None:
+
+def write_bucketed(
+    df: DataFrame, table: str, key: str, buckets: int, path: str | None = None, id_column: str | None = None
+) -> None:
     """Save `df` as a catalog table bucketed and sorted by `key`.
 
     Rows are hash-partitioned on `key` into `buckets` partitions first, so
-    each task writes exactly one bucket file.
+    each task writes exactly one bucket file.  With `id_column`, a unique id
+    is added after that shuffle, inside the writing tasks.
     """
+    rows = df.repartition(buckets, F.col(key))
+    if id_column:
+        rows = with_surrogate_id(rows, id_column)
     writer = (
-        df.repartition(buckets, F.col(key))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -44,14 +51,20 @@ def write_range_sorted(df: DataFrame, path: str, key: str, partitions: int) -> N
     )
 
 
-def write_by_year_month(df: DataFrame, path: str, ts: str) -> None:
+def write_by_year_month(df: DataFrame, path: str, ts: str, id_column: str | None = None, files_per_month: int = 1) -> None:
     """Write Parquet folders year=Y/month=M by the calendar month of `ts`.
 
-    Rows are clustered by (year, month) before the write so each month's
-    rows come from few tasks and each folder holds few files.
+    Rows are clustered by (year, month) before the write so each folder
+    holds few files; `files_per_month` spreads a month over that many tasks
+    (a salt), so one busy month does not become one task.  With `id_column`,
+    a unique id is added after the shuffle, inside the writing tasks.
     """
     dated = df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
-    dated.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
+    rows = dated.repartition("year", "month", salt)
+    if id_column:
+        rows = with_surrogate_id(rows, id_column)
+    rows.write.mode("overwrite").partitionBy("year", "month").parquet(path)
 
 
 def folder_counts(spark: SparkSession, path: str) -> DataFrame:
