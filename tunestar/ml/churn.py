@@ -71,7 +71,7 @@ def churn_scores(events: DataFrame, model_path: str) -> DataFrame:
     features = [c for c in feature_columns(data) if c not in ("label", "is_holdout")]
     train = data.where(~F.col("is_holdout"))
     model = fit_churn_model(train, features)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = model.transform(data)
     return scored.select(
         F.col("user_id").cast("int"),

@@ -5,9 +5,9 @@ checkpoint folder, and writes a sink that a restart from the same checkpoint
 continues without loss or duplication:
 
 * File sinks (append mode) are exactly-once through their own commit log.
-* `foreachBatch` sinks write each micro-batch to a folder named by its batch
-  id with overwrite, so a batch replayed after a failure replaces its own
-  output instead of adding to it.
+* `foreachBatch` sinks write each micro-batch once, to a folder named by its
+  batch id; a batch replayed after a failure finds its output committed and
+  does not add it again.
 
 Event time is the log's UTC wall-clock `ts`; the allowed lateness is a
 watermark (3 days by default).  Windowed and session results are appended
@@ -30,6 +30,7 @@ from tunestar.operators.ordered import sessionize
 from tunestar.operators.star import is_play
 from tunestar.schema import STAGING_EVENTS
 from tunestar.sources import json_load as J
+from tunestar.sources.files import write_once
 from tunestar.warehouse.merge import LatestUsersTable
 
 EVENT_SCHEMA = ", ".join(f"`{c.name}` {c.data_type}" for c in STAGING_EVENTS.columns)
@@ -77,8 +78,8 @@ def _per_batch_folder(path: str, write: Callable[[DataFrame, str], None]):
     return sink
 
 
-def _overwrite(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").parquet(folder)
+def _write_batch(df: DataFrame, folder: str) -> None:
+    write_once(df, folder)
 
 
 # --- ingest -------------------------------------------------------------------
@@ -91,8 +92,8 @@ def ingest_log_stream(lines: DataFrame, staging: str, quarantine: str, checkpoin
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = J.persisted(J.classify_log_lines(batch))
         try:
-            _overwrite(J.accepted_rows(classified, STAGING_EVENTS), f"{staging}/batch={batch_id}")
-            _overwrite(J.rejected_rows(classified, ["path", "line_no", "line"]), f"{quarantine}/batch={batch_id}")
+            _write_batch(J.accepted_rows(classified, STAGING_EVENTS), f"{staging}/batch={batch_id}")
+            _write_batch(J.rejected_rows(classified, ["path", "line_no", "line"]), f"{quarantine}/batch={batch_id}")
         finally:
             classified.unpersist()
 
@@ -164,7 +165,7 @@ def song_play_counts_stream(events: DataFrame, changes: str, checkpoint: str, on
     pair is the largest one written."""
     counts = events.where(is_play()).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     return _start(
-        counts.writeStream.outputMode("update").foreachBatch(_per_batch_folder(changes, _overwrite)), checkpoint, once
+        counts.writeStream.outputMode("update").foreachBatch(_per_batch_folder(changes, _write_batch)), checkpoint, once
     )
 
 

@@ -6,9 +6,8 @@ State lives in one folder:
 * ``quarantine/load_run=<n>/`` rejected lines of run n
 * ``ledger/``                 one row per loaded path: run, rows loaded, rows rejected
 
-A run picks the paths absent from the ledger, overwrites its own run
-partitions (so a retried run never duplicates rows), and only then appends the
-ledger rows.  The ledger append is the commit point: readers see staging rows
+A run picks the paths absent from the ledger, appends its rows under a fresh
+run id, and only then appends the ledger rows.  The ledger append is the commit point: readers see staging rows
 of committed runs only, so a run stopped midway is invisible and its paths are
 picked up again by the next run.
 """
@@ -69,12 +68,9 @@ class IncrementalLogLoader:
                 (J.accepted_rows(classified, STAGING_EVENTS).withColumn("load_run", F.lit(run_id)), "staging"),
                 (J.rejected_rows(classified, ["path", "line_no", "line"]).withColumn("load_run", F.lit(run_id)), "quarantine"),
             ):
-                (
-                    frame.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("load_run")
-                    .parquet(f"{self.state_dir}/{sub}")
-                )
+                # Run ids are fresh, so appending a run partition never touches
+                # the rows of another run.
+                frame.write.mode("append").partitionBy("load_run").parquet(f"{self.state_dir}/{sub}")
             per_path = classified.groupBy("path").agg(
                 F.count_if(F.col("_status") == J.ACCEPTED).cast("bigint").alias("rows_loaded"),
                 F.count_if(F.col("_status") == J.REJECTED).cast("bigint").alias("rows_rejected"),

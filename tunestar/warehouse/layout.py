@@ -31,8 +31,7 @@ def write_bucketed(
     if id_column:
         rows = with_surrogate_id(rows, id_column)
     writer = (
-        rows.write.mode("overwrite")
-        .format("parquet")
+        rows.write.format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
     )
@@ -46,8 +45,7 @@ def write_range_sorted(df: DataFrame, path: str, key: str, partitions: int) -> N
     (
         df.repartitionByRange(partitions, F.col(key))
         .sortWithinPartitions(key)
-        .write.mode("overwrite")
-        .parquet(path)
+        .write.parquet(path)
     )
 
 
@@ -64,7 +62,7 @@ def write_by_year_month(df: DataFrame, path: str, ts: str, id_column: str | None
     rows = dated.repartition("year", "month", salt)
     if id_column:
         rows = with_surrogate_id(rows, id_column)
-    rows.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    rows.write.partitionBy("year", "month").parquet(path)
 
 
 def folder_counts(spark: SparkSession, path: str) -> DataFrame:
