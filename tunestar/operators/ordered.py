@@ -13,6 +13,8 @@ operators partition each key's timeline into fixed time slices instead:
 Running sums work the same way: a running sum within the slice plus the
 prefix sum of earlier slices' totals.  Every shuffle is keyed by
 (key, slice), so a hot key is spread over as many tasks as it has slices.
+Callers materialize the (narrow) input once, since each operator reads it in
+two branches.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import materialize
+
 
 
 def _epoch() -> Column:
@@ -117,9 +121,10 @@ def sessionize(
     A row starts a session when it is the key's first or comes more than
     `gap_seconds` after the previous row; an equal gap continues it.
     """
-    sliced = with_time_slice(df, ts, slice_seconds)
+    sliced = materialize(with_time_slice(df, ts, slice_seconds))
     prev = neighbour(sliced, [key], [ts], [ts], "_prev", "previous")
     gap = F.timestamp_diff("MICROSECOND", F.col("_prev")[ts], F.col(ts))
     starts = F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    numbered = running_sum(prev, [key], [ts], starts, out)
-    return numbered.drop("_prev", SLICE_COL)
+    flagged = materialize(prev.withColumn("_start", starts).drop("_prev"))
+    numbered = running_sum(flagged, [key], [ts], F.col("_start"), out)
+    return numbered.drop("_start", SLICE_COL)

@@ -15,6 +15,7 @@ from tunestar.functions.time import iso_week_start, weekday_name, weekday_sunday
 from tunestar.operators.ordered import neighbour, sessionize
 from tunestar.operators.star import is_play
 from tunestar.operators.topk import top_k_per_group
+from tunestar.session import materialize
 
 
 def distinct_plays(events: DataFrame) -> DataFrame:
@@ -224,7 +225,7 @@ def song_transitions(events: DataFrame, slice_seconds: int = 3600) -> DataFrame:
         .select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
     )
     linked = neighbour(
-        plays, ["userId", "sessionId"], ["ts", "itemInSession", "song", "artist"], ["song", "artist"], "_prev", "previous",
+        materialize(plays), ["userId", "sessionId"], ["ts", "itemInSession", "song", "artist"], ["song", "artist"], "_prev", "previous",
         slice_seconds=slice_seconds,
     )
     return (
@@ -266,8 +267,10 @@ def user_level_history(events: DataFrame, slice_seconds: int = 3600) -> DataFram
         .select("userId", "ts", "level")
         .distinct()
     )
-    prev = neighbour(rows, ["userId"], ["ts", "level"], ["level"], "_prev", "previous", slice_seconds=slice_seconds)
-    starts = prev.where(F.col("_prev").isNull() | (F.col("_prev.level") != F.col("level"))).select("userId", "ts", "level")
+    prev = neighbour(materialize(rows), ["userId"], ["ts", "level"], ["level"], "_prev", "previous", slice_seconds=slice_seconds)
+    starts = materialize(
+        prev.where(F.col("_prev").isNull() | (F.col("_prev.level") != F.col("level"))).select("userId", "ts", "level")
+    )
     nxt = neighbour(starts, ["userId"], ["ts", "level"], ["ts"], "_next", "next", slice_seconds=slice_seconds)
     return nxt.select(
         F.col("userId").alias("user_id"),

@@ -57,3 +57,12 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 def new_database_name(name: str) -> str:
     return f"tunestar_{name}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df):
+    """Compute `df` once and keep it as a reliable checkpoint in the shared
+    checkpoint folder; plans that read it several times then share one copy,
+    its lineage is cut, and a lost executor re-reads it instead of
+    recomputing upstream shuffles."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
