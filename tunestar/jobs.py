@@ -24,7 +24,7 @@ from tunestar.schema import (
     STAGING_SONGS,
     STAR_TABLES,
 )
-from tunestar.session import ensure_checkpoint_dir, new_database_name, new_workspace
+from tunestar.session import ensure_checkpoint_dir, materialize, new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
 from tunestar.warehouse import Warehouse, layout, merge, pipeline
@@ -145,7 +145,10 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.star_integrity(_star(spark, data_dir))
+    star = _star(spark, data_dir)
+    # The fact is read by five checks; build it once.
+    star["ft_songplays"] = materialize(star["ft_songplays"])
+    return audits.star_integrity(star)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +384,8 @@ def song_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return songplays.artist_play_share(_star(spark, data_dir)["ft_songplays"])
+    # The fact is read twice (per artist and in total); build it once.
+    return songplays.artist_play_share(materialize(_star(spark, data_dir)["ft_songplays"]))
 
 
 def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

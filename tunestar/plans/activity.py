@@ -164,7 +164,8 @@ def subscription_changes_daily(events: DataFrame) -> DataFrame:
 
 
 def heavy_listeners(events: DataFrame, k: int = 100) -> DataFrame:
-    per_user = distinct_plays(events).groupBy(F.col("userId").alias("user_id")).agg(_count("plays"))
+    # One row per user, read twice (top k and total): computed once.
+    per_user = materialize(distinct_plays(events).groupBy(F.col("userId").alias("user_id")).agg(_count("plays")))
     total = per_user.agg(F.sum("plays").alias("_total"))
     top = per_user.orderBy(F.desc("plays"), F.asc("user_id")).limit(k)
     ranked = with_grand_total(top, total)
@@ -188,7 +189,8 @@ def repeat_listens(events: DataFrame) -> DataFrame:
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
-    weeks = (
+    # One row per (user, active week), read three times: computed once.
+    weeks = materialize(
         events.where(is_play() & F.col("ts").isNotNull())
         .select("userId", iso_week_start(F.col("ts")).alias("week"))
         .distinct()
