@@ -164,13 +164,7 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines -> stored staging_events; rejected lines quarantined."""
     wh = _fresh_warehouse(spark, "load")
     wh.create_tables([STAGING_EVENTS])
-    classified = J.persisted(J.classify_log_lines(T.log_lines(spark, data_dir)))
-    try:
-        quarantine = f"{new_workspace(spark, 'quarantine')}/events"
-        J.rejected_rows(classified, ["path", "line_no", "line"]).write.parquet(quarantine)
-        wh.insert(J.accepted_rows(classified, STAGING_EVENTS), STAGING_EVENTS.name)
-    finally:
-        classified.unpersist()
+    pipeline.load_staging_events(wh, T.log_lines(spark, data_dir), new_workspace(spark, "quarantine"))
     return wh.table(STAGING_EVENTS.name)
 
 
@@ -178,13 +172,7 @@ def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files -> stored staging_songs; rejected files quarantined."""
     wh = _fresh_warehouse(spark, "load")
     wh.create_tables([STAGING_SONGS])
-    classified = J.persisted(J.classify_song_files(T.song_files(spark, data_dir)))
-    try:
-        quarantine = f"{new_workspace(spark, 'quarantine')}/songs"
-        J.rejected_rows(classified, ["path", "body"]).write.parquet(quarantine)
-        wh.insert(J.accepted_rows(classified, STAGING_SONGS), STAGING_SONGS.name)
-    finally:
-        classified.unpersist()
+    pipeline.load_staging_songs(wh, T.song_files(spark, data_dir), new_workspace(spark, "quarantine"))
     return wh.table(STAGING_SONGS.name)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tunestar.schema import STAGING_EVENTS
+from tunestar.session import materialize
 from tunestar.sources import json_load as J
 
 _LEDGER_SCHEMA = "path string, load_run string, rows_loaded bigint, rows_rejected bigint"
@@ -62,28 +63,41 @@ class IncrementalLogLoader:
         run_id = uuid.uuid4().hex
         new_paths = lines.select("path").distinct().join(self.ledger().select("path"), "path", "left_anti")
         batch = lines.join(new_paths, "path", "left_semi")
-        classified = J.persisted(J.classify_log_lines(batch).withColumn("load_run", F.lit(run_id)))
-        try:
-            for frame, sub in (
-                (J.accepted_rows(classified, STAGING_EVENTS).withColumn("load_run", F.lit(run_id)), "staging"),
-                (J.rejected_rows(classified, ["path", "line_no", "line"]).withColumn("load_run", F.lit(run_id)), "quarantine"),
-            ):
-                # Run ids are fresh, so appending a run partition never touches
-                # the rows of another run.
-                frame.write.mode("append").partitionBy("load_run").parquet(f"{self.state_dir}/{sub}")
-            per_path = classified.groupBy("path").agg(
-                F.count_if(F.col("_status") == J.ACCEPTED).cast("bigint").alias("rows_loaded"),
-                F.count_if(F.col("_status") == J.REJECTED).cast("bigint").alias("rows_rejected"),
+        classified = J.classify_log_lines(batch)
+        staging = f"{self.state_dir}/staging"
+        quarantine = f"{self.state_dir}/quarantine"
+        # Run ids are fresh, so appending a run partition never touches the
+        # rows of another run.  Staging keeps the source path for the ledger.
+        accepted = classified.where(F.col("_status") == J.ACCEPTED).select("path", *STAGING_EVENTS.column_names)
+        accepted.withColumn("load_run", F.lit(run_id)).write.mode("append").partitionBy("load_run").parquet(staging)
+        rejected = J.rejected_rows(classified, ["path", "line_no", "line"])
+        rejected.withColumn("load_run", F.lit(run_id)).write.mode("append").partitionBy("load_run").parquet(quarantine)
+
+        # Per-path counts come from what this run wrote, not from a new parse.
+        def counts(folder: str, name: str) -> DataFrame:
+            try:
+                written = self.spark.read.parquet(folder).where(F.col("load_run") == run_id)
+            except AnalysisException:
+                return self.spark.createDataFrame([], f"path string, {name} bigint")
+            return written.groupBy("path").agg(F.count(F.lit(1)).alias(name))
+
+        entries = (
+            batch.select("path")
+            .distinct()
+            .join(counts(staging, "rows_loaded"), "path", "left")
+            .join(counts(quarantine, "rows_rejected"), "path", "left")
+            .select(
+                "path",
+                F.lit(run_id).alias("load_run"),
+                F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+                F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
             )
-            entries = per_path.select("path", F.lit(run_id).alias("load_run"), "rows_loaded", "rows_rejected")
-            entries = entries.persist()
-            n = entries.count()
-            if n:
-                entries.write.mode("append").parquet(self._ledger_path)
-            entries.unpersist()
-            return n
-        finally:
-            classified.unpersist()
+        )
+        entries = materialize(entries)
+        n = entries.count()
+        if n:
+            entries.write.mode("append").parquet(self._ledger_path)
+        return n
 
     def loaded_files(self) -> DataFrame:
         """One row per loaded path: rows appended and rows rejected."""
