@@ -524,3 +524,14 @@ def artist_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of artists over direct listening transitions."""
     nodes, edges = activity.artist_transition_graph(_events(spark, data_dir))
     return graph.pagerank(nodes, edges).select(F.col("node").alias("artist"), "rank")
+
+
+# --- further listening analytics -------------------------------------------------
+
+
+def artist_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.artist_transitions(_events(spark, data_dir))
+
+
+def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_session_stats(_events(spark, data_dir))

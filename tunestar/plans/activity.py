@@ -440,3 +440,40 @@ def artist_transition_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.sum("n").cast("double").alias("weight"))
     )
     return nodes, edges
+
+
+def artist_transitions(events: DataFrame) -> DataFrame:
+    """Weighted artist-to-artist transitions: direct moves between different
+    artists within sessions, the edges of the artist influence graph."""
+    _, edges = artist_transition_graph(events)
+    return edges.select(
+        F.col("src").alias("from_artist"), F.col("dst").alias("to_artist"), F.col("weight").cast("bigint").alias("transitions")
+    )
+
+
+def user_session_stats(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, over sessions derived by a play gap over `gap_minutes`: the
+    number of sessions, plays per session and the mean and longest session
+    length in seconds."""
+    sessions = sessionize_by_gap(events, gap_minutes)
+    length = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / F.lit(1_000_000.0)
+    return sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.sum("n_plays") / F.count(F.lit(1))).alias("plays_per_session"),
+        F.avg(length).alias("mean_session_s"),
+        F.max(length).alias("longest_session_s"),
+    )
+
+
+ARTIST_TRANSITIONS_SQL = f"""
+WITH t AS ({SONG_TRANSITIONS_SQL})
+SELECT from_artist, to_artist, CAST(sum(n) AS BIGINT) AS transitions FROM t WHERE from_artist <> to_artist GROUP BY 1, 2
+"""
+
+USER_SESSION_STATS_SQL = f"""
+WITH s AS ({SESSIONIZE_BY_GAP_SQL})
+SELECT user_id, count(*) AS sessions, sum(n_plays) / count(*) AS plays_per_session,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS mean_session_s,
+       max((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS longest_session_s
+FROM s GROUP BY user_id
+"""
