@@ -162,3 +162,25 @@ def test_stratified_sample_size_and_repeatability(spark):
     assert sample.where(~F.col("level").isin("free", "paid")).count() == 0
     again = approx.sample_plays_by_level(jobs.T.listen_events(spark, data_dir("sf0.1")))
     assert_same_bag(spark_rows(again), spark_rows(sample), "same seed")
+
+
+def test_bucketed_warehouse_joins_fact_and_artists_without_exchange(spark):
+    from tunestar.warehouse import pipeline
+
+    d = data_dir("sf0.001")
+    wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}", buckets=4)
+    wh.reset()
+    wh.insert(jobs.T.listen_events(spark, d), "staging_events")
+    wh.insert(jobs.T.song_catalog(spark, d), "staging_songs")
+    pipeline.insert_star(wh)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = wh.table("ft_songplays").join(wh.table("dm_artists"), "artist_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = joined.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in plan
+    events, songs = jobs.T.listen_events(spark, d), jobs.T.song_catalog(spark, d)
+    assert rows == S.songplay_rows(events, songs).join(S.build_dm_artists(songs), "artist_id").count()

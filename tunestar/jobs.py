@@ -45,6 +45,12 @@ def _fresh_warehouse(spark: SparkSession, name: str, buckets: int | None = None)
     return Warehouse(spark, new_database_name(name), buckets=buckets)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    """Buckets for the co-located fact and artist tables: one per shuffle
+    partition, so a bucketed join runs with the session's usual parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # --- star builders -----------------------------------------------------------
 
 
@@ -210,7 +216,7 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset, load raw JSON into staging, build the star, report row counts."""
-    wh = _fresh_warehouse(spark, "etl")
+    wh = _fresh_warehouse(spark, "etl", buckets=_bucket_count(spark))
     quarantine = new_workspace(spark, "quarantine")
     return pipeline.run_etl(wh, T.log_lines(spark, data_dir), T.song_files(spark, data_dir), quarantine)
 
@@ -225,7 +231,7 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     """Staging taken row for row from the typed datasets, star built and stored."""
-    wh = _fresh_warehouse(spark, "star")
+    wh = _fresh_warehouse(spark, "star", buckets=_bucket_count(spark))
     wh.reset()
     events, songs = _staging(spark, data_dir)
     wh.insert(events, STAGING_EVENTS.name)

@@ -14,17 +14,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters: many initial shuffle partitions that adaptive
+# execution coalesces to ~128 MB each, skewed partitions split, 256 MB file
+# splits, and broadcasts only under 64 MB measured at run time.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(app_name: str = "tunestar", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution and skew-join handling switched on."""
+    """A session with the cluster defaults above; keyword settings override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.ui.enabled": "false",
-    }
+    defaults = dict(CLUSTER_DEFAULTS)
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
