@@ -140,17 +140,21 @@ def plays_per_hour_stream(events: DataFrame, sink: str, checkpoint: str, once: b
 
 def plays_per_hour_result(spark: SparkSession, sink: str, source: DataFrame) -> DataFrame:
     """Windows emitted by the stream, plus the windows after the last emitted
-    one counted in batch from the bounded source (`source`, the same rows)."""
+    one counted in batch from the bounded source (`source`, the same rows).
+
+    The last emitted window is read first, so the tail pass filters `ts` at
+    the scan and reads only the still-open hours.
+    """
     emitted = spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, plays bigint").parquet(sink)
-    last = emitted.agg(F.max("window_start").alias("_last"))
+    last_end = emitted.agg(F.max("window_end")).first()[0]
+    tail_rows = source.where(is_play() & F.col("ts").isNotNull())
+    if last_end is not None:
+        bound = F.lit(last_end.isoformat(sep=" ")).cast("timestamp_ntz")  # text keeps it zone-free
+        tail_rows = tail_rows.where(F.col("ts") >= bound)
     start = hour_start(F.col("ts"))
     tail = (
-        source.where(is_play() & F.col("ts").isNotNull())
-        .groupBy(start.alias("window_start"))
+        tail_rows.groupBy(start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("plays"))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
-        .where(F.col("_last").isNull() | (F.col("window_start") > F.col("_last")))
         .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "plays")
     )
     return emitted.unionByName(tail)
