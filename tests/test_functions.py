@@ -24,7 +24,7 @@ from tunestar.functions import (
     truncate_utf8,
     weekday_name,
 )
-from tunestar.functions.time import hour_start, instant_to_ntz, ntz_to_instant
+from tunestar.functions.time import hour_start, instant_to_ntz, iso_week_start, ntz_to_instant
 from tunestar.operators import star as S
 
 
@@ -83,9 +83,15 @@ def test_time_conversions_ignore_session_zone(spark, zone):
     try:
         df = spark.createDataFrame([(1546128000123,)], "ms long")
         ts = df.select(epoch_millis_to_timestamp(F.col("ms")).alias("t"))
-        row = ts.select("t", instant_to_ntz(ntz_to_instant(F.col("t"))).alias("back"), hour_start(F.col("t")).alias("h")).first()
+        row = ts.select(
+            "t",
+            instant_to_ntz(ntz_to_instant(F.col("t"))).alias("back"),
+            hour_start(F.col("t")).alias("h"),
+            iso_week_start(F.col("t")).alias("w"),
+        ).first()
         assert row.t == datetime.datetime(2018, 12, 30, 0, 0, 0, 123000)
         assert row.back == row.t and row.h == datetime.datetime(2018, 12, 30, 0, 0)
+        assert row.w == datetime.date(2018, 12, 24)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 

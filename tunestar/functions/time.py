@@ -47,8 +47,10 @@ def calendar_parts(ts: Column) -> list[Column]:
 
 
 def iso_week_start(ts: Column) -> Column:
-    """The Monday date that starts the ISO week of ts."""
-    return F.date_trunc("week", ts).cast("date")
+    """The Monday date that starts the ISO week of ts, computed on the
+    wall-clock date so no session time zone is involved."""
+    day = F.to_date(ts)
+    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
 
 
 def ntz_to_instant(ts: Column) -> Column:
