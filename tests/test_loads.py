@@ -17,7 +17,6 @@ from tests.conftest import data_dir, duck
 from tests.json_rules import EVENT_COLUMNS, SONG_COLUMNS, classify
 from tunestar import jobs
 from tunestar.plans import logfiles
-from tunestar.schema import STAGING_EVENTS, STAGING_SONGS
 from tunestar.sources import json_load as J
 from tunestar.warehouse import Warehouse, pipeline
 from tunestar.warehouse.incremental import IncrementalLogLoader

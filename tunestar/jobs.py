@@ -22,6 +22,7 @@ from tunestar.schema import (
     FT_SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    SPECS,
     STAR_TABLES,
 )
 from tunestar.session import ensure_checkpoint_dir, materialize, new_database_name, new_workspace
@@ -56,7 +57,7 @@ def _bucket_count(spark: SparkSession) -> int:
 
 def _build_and_store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     wh = _fresh_warehouse(spark, "build")
-    wh.create_tables([{t.name: t for t in (FT_SONGPLAYS, DM_USERS, DM_SONGS, DM_ARTISTS, DM_TIME)}[name]])
+    wh.create_tables([SPECS[name]])
     wh.insert(rows, name)
     return wh.table(name)
 
