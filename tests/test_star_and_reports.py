@@ -63,3 +63,19 @@ def test_profile_covers_every_column(spark):
     counts = {r.table_name: r.n_rows for r in prof}
     expected = {r.table_name: r.n_rows for r in jobs.warehouse_row_counts(spark, data_dir("sf0.01")).collect()}
     assert counts == expected
+
+
+def test_profile_warehouse_lists_catalog_tables(spark):
+    import uuid
+
+    from tunestar.warehouse import Warehouse, pipeline
+
+    wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
+    wh.reset()
+    wh.insert(jobs.T.listen_events(spark, data_dir("sf0.001")), "staging_events")
+    wh.insert(jobs.T.song_catalog(spark, data_dir("sf0.001")), "staging_songs")
+    pipeline.insert_star(wh)
+    prof = audits.profile_warehouse(spark, wh.database).collect()
+    assert {r.table_name for r in prof} == set(SPECS)
+    types = {(r.table_name, r.column_name): r.data_type for r in prof}
+    assert types[("dm_users", "gender")] == "string" and types[("ft_songplays", "songplay_id")] == "bigint"

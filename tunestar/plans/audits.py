@@ -134,6 +134,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def profile_warehouse(spark, database: str) -> DataFrame:
+    """Profile every table the session catalog lists in `database`."""
+    names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+    return profile_tables({name: spark.table(f"`{database}`.`{name}`") for name in names})
+
+
 def star_candidates(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
     """The rows each star insert would write, before the NULL check."""
     from tunestar.operators import star as S
