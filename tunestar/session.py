@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 # Settings for large clusters: many initial shuffle partitions that adaptive
 # execution coalesces to ~128 MB each, skewed partitions split, 256 MB file
-# splits, and broadcasts only under 64 MB measured at run time.
+# splits, broadcasts only under 64 MB measured at run time, and checkpoint
+# files removed by Spark once nothing references them.
 CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
