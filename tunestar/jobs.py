@@ -99,31 +99,37 @@ def build_ft_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-played song ids, named through the song and artist dimensions after the cut, as report lines."""
     star = _star(spark, data_dir)
     return reports.top_songs(star["ft_songplays"], star["dm_songs"], star["dm_artists"])
 
 
 def top_artists_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-artists report as written: ten (artist, song) pairs by greatest song id, named and de-duplicated."""
     star = _star(spark, data_dir)
     return reports.top_artists_as_written(star["ft_songplays"], star["dm_songs"], star["dm_artists"])
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists with the most songplays, each under its smallest name, as report lines."""
     star = _star(spark, data_dir)
     return reports.top_artists(star["ft_songplays"], star["dm_artists"])
 
 
 def paid_free_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and paid dm_users rows and their truncated ratio, as report text."""
     events, _ = _staging(spark, data_dir)
     return reports.paid_free_ratio(S.build_dm_users(events))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dm_time rows per weekday (Sunday = 0): the candidates of the peak-day report."""
     events, _ = _staging(spark, data_dir)
     return reports.weekday_activity(S.build_dm_time(events))
 
 
 def peak_usage_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday with the most dm_time rows, labelled like the peak-day report."""
     events, _ = _staging(spark, data_dir)
     return reports.peak_usage_day(S.build_dm_time(events))
 
@@ -139,19 +145,23 @@ def _seven_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled row counts of the seven warehouse tables (staging taken as landed, star built from it)."""
     return audits.table_counts(_seven_tables(spark, data_dir))
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per required star column, the rows an insert would write with a NULL there."""
     events, songs = _staging(spark, data_dir)
     return audits.not_null_violations(audits.star_candidates(events, songs))
 
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys that occur on several rows, since declared keys are not enforced."""
     return audits.duplicate_dimension_keys(_star(spark, data_dir))
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate fact ids and fact keys missing from their dimensions."""
     star = _star(spark, data_dir)
     # The fact is read by five checks; build it once.
     star["ft_songplays"] = materialize(star["ft_songplays"])
@@ -159,6 +169,7 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warehouse table and column with its type, row count and NULL count."""
     tables = _seven_tables(spark, data_dir)
     order = [STAGING_EVENTS, STAGING_SONGS, FT_SONGPLAYS, DM_USERS, DM_SONGS, DM_ARTISTS, DM_TIME]
     return audits.profile_tables({t.name: tables[t.name] for t in order})
@@ -184,22 +195,27 @@ def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines the staging load rejects, with path, line number, text and the first problem."""
     return J.event_load_errors(T.log_lines(spark, data_dir))
 
 
 def song_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song files the staging load rejects, with path, body and the first problem."""
     return J.song_load_errors(T.song_files(spark, data_dir))
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw log file: lines, blanks, rejects, accepted rows, time range and late rows."""
     return logfiles.log_file_inventory(T.log_lines(spark, data_dir))
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines delivered more than once, within or across files."""
     return logfiles.duplicate_log_lines(T.log_lines(spark, data_dir))
 
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted log lines filed under another day than their own timestamp's."""
     return logfiles.late_log_lines(T.log_lines(spark, data_dir))
 
 
@@ -266,74 +282,92 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active and listening users per calendar day."""
     return activity.daily_active_users(_events(spark, data_dir))
 
 
 def hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per hour of day over the whole log."""
     return activity.hourly_plays(_events(spark, data_dir))
 
 
 def weekday_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per weekday, counted over actual plays."""
     return activity.weekday_plays(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged-in session: events, plays, distinct songs, start, end and duration."""
     return activity.session_summary(_events(spark, data_dir))
 
 
 def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions derived from play times alone (a gap over 30 minutes starts one)."""
     return activity.sessionize_by_gap(_events(spark, data_dir))
 
 
 def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most-played (song, artist) texts of each day."""
     return activity.top_songs_per_day(_events(spark, data_dir))
 
 
 def top_artist_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-played artist text of each listener location."""
     return activity.top_artist_per_location(_events(spark, data_dir))
 
 
 def level_plays_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays and listeners per subscription level."""
     return activity.level_plays_daily(_events(spark, data_dir))
 
 
 def user_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: plays, total listening seconds, first and last play."""
     return activity.user_listening_time(_events(spark, data_dir))
 
 
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct users and anonymous records per page type."""
     return activity.page_counts(_events(spark, data_dir))
 
 
 def new_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose first-ever play falls on each day."""
     return activity.new_listeners_daily(_events(spark, data_dir))
 
 
 def subscription_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily submitted upgrades and downgrades and the users who made them."""
     return activity.subscription_changes_daily(_events(spark, data_dir))
 
 
 def heavy_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred users with the most plays and their share of all plays."""
     return activity.heavy_listeners(_events(spark, data_dir))
 
 
 def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, song, artist) combinations played more than once, with first and last play."""
     return activity.repeat_listens(_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention: users of each first-play week active in each later week."""
     return activity.retention_cohorts(_events(spark, data_dir))
 
 
 def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of log records that ended in a not-found error."""
     return activity.error_rate_daily(_events(spark, data_dir))
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one song directly follows another within a session."""
     return activity.song_transitions(_events(spark, data_dir))
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who cancelled: when, their level then, and their plays before."""
     return activity.churned_users(_events(spark, data_dir))
 
 
@@ -348,42 +382,51 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids carrying several names in the catalogue."""
     return catalogue.artist_name_variants(T.song_catalog(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles carried by several artists, which make title-only joins wrong."""
     return catalogue.title_collisions(T.song_catalog(spark, data_dir))
 
 
 def catalogue_song_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids on several catalogue rows: repeats and conflicting variants."""
     return catalogue.catalogue_song_conflicts(T.song_catalog(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played (song, artist) texts that match no catalogue row and never reach the fact."""
     events, songs = _staging(spark, data_dir)
     return catalogue.unmatched_plays(events, songs)
 
 
 def play_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of plays that match a catalogue song."""
     events, songs = _staging(spark, data_dir)
     return catalogue.play_match_rate_daily(events, songs)
 
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays and songs per release decade of the song played."""
     star = _star(spark, data_dir)
     return songplays.plays_by_release_decade(star["ft_songplays"], star["dm_songs"])
 
 
 def song_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song in the fact with its plays and dense popularity rank."""
     return songplays.song_popularity_rank(_star(spark, data_dir)["ft_songplays"])
 
 
 def artist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist: songplays, listeners and share of all songplays."""
     # The fact is read twice (per artist and in total); build it once.
     return songplays.artist_play_share(materialize(_star(spark, data_dir)["ft_songplays"]))
 
 
 def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist pairs with at least three common listeners."""
     return songplays.artist_cooccurrence(_star(spark, data_dir)["ft_songplays"])
 
 
@@ -391,22 +434,27 @@ def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per day from HLL sketches (mergeable, a few KB per day)."""
     return approx.approx_daily_active_users(_events(spark, data_dir))
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per song in the fact from HLL sketches."""
     return approx.approx_listeners_per_song(_star(spark, data_dir)["ft_songplays"])
 
 
 def approx_plays_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of plays per user."""
     return approx.approx_plays_per_user_quantiles(_events(spark, data_dir))
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(song, artist) texts with at least 0.2% of all plays, found with bounded memory."""
     return approx.approx_heavy_hitter_songs(_events(spark, data_dir))
 
 
 def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stratified, seeded sample of plays: 1% of free and 5% of paid plays."""
     return approx.sample_plays_by_level(_events(spark, data_dir))
 
 
@@ -466,6 +514,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log ingested as a stream into staging, rejects quarantined, restart-safe."""
     root = new_workspace(spark, "stream-log-ingest")
     lines = streams.line_stream(spark, data_dir, "log_lines.parquet")
     streams.ingest_log_stream(lines, f"{root}/staging", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
@@ -473,6 +522,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows streamed into staging with re-deliveries dropped within the lateness."""
     out, checkpoint = _stream_dirs(spark, "stream-dedup")
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.dedup_event_stream(events, out, checkpoint).awaitTermination()
@@ -480,6 +530,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per hourly event-time window, windows emitted once final."""
     out, checkpoint = _stream_dirs(spark, "stream-hourly")
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.plays_per_hour_stream(events, out, checkpoint).awaitTermination()
@@ -487,6 +538,7 @@ def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running plays per (song, artist), updated as rows stream in."""
     out, checkpoint = _stream_dirs(spark, "stream-song-counts")
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.song_play_counts_stream(events, out, checkpoint).awaitTermination()
@@ -494,6 +546,7 @@ def stream_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-minute-gap listening sessions per user over the streamed log."""
     out, checkpoint = _stream_dirs(spark, "stream-sessions")
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.session_windows_stream(events, out, checkpoint).awaitTermination()
@@ -501,6 +554,7 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest attributes upserted batch by batch from the stream."""
     out, checkpoint = _stream_dirs(spark, "stream-users")
     events = streams.event_stream(spark, data_dir, "listen_events.parquet")
     streams.user_latest_level_stream(events, out, checkpoint).awaitTermination()
@@ -537,8 +591,10 @@ def artist_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted direct moves between different artists within sessions."""
     return activity.artist_transitions(_events(spark, data_dir))
 
 
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: gap-derived sessions, plays per session, mean and longest session length."""
     return activity.user_session_stats(_events(spark, data_dir))
