@@ -164,14 +164,14 @@ def test_stratified_sample_size_and_repeatability(spark):
 
 
 def test_bucketed_warehouse_joins_fact_and_artists_without_exchange(spark):
-    from tunestar.warehouse import pipeline
+    from tunestar.warehouse import etl
 
     d = data_dir("sf0.001")
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}", buckets=4)
     wh.reset()
     wh.insert(jobs.T.listen_events(spark, d), "staging_events")
     wh.insert(jobs.T.song_catalog(spark, d), "staging_songs")
-    pipeline.insert_star(wh)
+    etl.insert_star(wh)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

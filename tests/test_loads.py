@@ -18,7 +18,7 @@ from tests.json_rules import EVENT_COLUMNS, SONG_COLUMNS, classify
 from tunestar import jobs
 from tunestar.plans import logfiles
 from tunestar.sources import json_load as J
-from tunestar.warehouse import Warehouse, pipeline
+from tunestar.warehouse import Warehouse, etl
 from tunestar.warehouse.incremental import IncrementalLogLoader
 
 
@@ -84,7 +84,7 @@ def _files(spark, bodies):
 
 def test_hand_checked_fixture(spark):
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
-    counts = pipeline.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES))
+    counts = etl.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES))
     got = {r.table_name: r.n_rows for r in counts.collect()}
     assert got == {
         "staging_events": 8, "staging_songs": 5, "ft_songplays": 4, "dm_users": 5,
@@ -102,7 +102,7 @@ def test_hand_checked_fixture(spark):
     assert (d30.week, d30.weekday) == (52, 0)
     d31 = time[datetime.datetime(2018, 12, 31)]
     assert (d31.week, d31.year, d31.weekday) == (1, 2018, 1)
-    lines = {r.report: r.line for r in pipeline.run_reports(wh).where("report = 'paid_free_ratio'").collect()}
+    lines = {r.report: r.line for r in etl.run_reports(wh).where("report = 'paid_free_ratio'").collect()}
     assert lines["paid_free_ratio"] == "Ratio:  Free users: 3 Paid users: 2 1:1"
 
 
@@ -133,16 +133,16 @@ def test_strict_load_writes_nothing(spark):
     wh.reset()
     bad = _lines(spark, LOG_LINES + ['{"userId":"abc"}'])
     with pytest.raises(Exception, match="load rejected a record"):
-        pipeline.load_staging(wh, bad, _files(spark, SONG_BODIES), strict=True)
+        etl.load_staging(wh, bad, _files(spark, SONG_BODIES), strict=True)
     assert wh.count("staging_events") == 0
 
 
 def test_rerun_without_reset_doubles(spark):
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
-    first = {r.table_name: r.n_rows for r in pipeline.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES)).collect()}
+    first = {r.table_name: r.n_rows for r in etl.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES)).collect()}
     second = {
         r.table_name: r.n_rows
-        for r in pipeline.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES), reset=False).collect()
+        for r in etl.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES), reset=False).collect()
     }
     assert second == {k: 2 * v for k, v in first.items()}
     ids = wh.table("ft_songplays").selectExpr("count(*) n", "count(distinct songplay_id) d").first()
@@ -151,9 +151,9 @@ def test_rerun_without_reset_doubles(spark):
 
 def test_empty_inputs(spark):
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
-    counts = pipeline.run_etl(wh, _lines(spark, []), _files(spark, []))
+    counts = etl.run_etl(wh, _lines(spark, []), _files(spark, []))
     assert all(r.n_rows == 0 for r in counts.collect())
-    reports = pipeline.run_reports(wh).collect()
+    reports = etl.run_reports(wh).collect()
     assert [r.report for r in reports] == ["paid_free_ratio"]
 
 

@@ -13,7 +13,7 @@ from tests.compare import assert_same_bag, spark_rows
 from tests.conftest import data_dir
 from tunestar.sources import json_load as J
 from tunestar.sources.raw_files import read_log_files, read_song_files
-from tunestar.warehouse import Warehouse, pipeline
+from tunestar.warehouse import Warehouse, etl
 
 
 def _land(scratch_dir: str, scale: str) -> str:
@@ -50,6 +50,6 @@ def test_files_round_trip(spark, scratch_dir):
     )
 
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
-    counts = pipeline.run_etl_from_files(wh, os.path.join(root, "log_data"), os.path.join(root, "song_data"))
-    direct = pipeline.run_etl(Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}"), expected_lines, expected_songs)
+    counts = etl.run_etl_from_files(wh, os.path.join(root, "log_data"), os.path.join(root, "song_data"))
+    direct = etl.run_etl(Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}"), expected_lines, expected_songs)
     assert sorted(counts.collect()) == sorted(direct.collect())

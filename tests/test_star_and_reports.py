@@ -68,13 +68,13 @@ def test_profile_covers_every_column(spark):
 def test_profile_warehouse_lists_catalog_tables(spark):
     import uuid
 
-    from tunestar.warehouse import Warehouse, pipeline
+    from tunestar.warehouse import Warehouse, etl
 
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
     wh.reset()
     wh.insert(jobs.T.listen_events(spark, data_dir("sf0.001")), "staging_events")
     wh.insert(jobs.T.song_catalog(spark, data_dir("sf0.001")), "staging_songs")
-    pipeline.insert_star(wh)
+    etl.insert_star(wh)
     prof = audits.profile_warehouse(spark, wh.database).collect()
     assert {r.table_name for r in prof} == set(SPECS)
     types = {(r.table_name, r.column_name): r.data_type for r in prof}

@@ -28,7 +28,7 @@ from tunestar.schema import (
 from tunestar.session import ensure_checkpoint_dir, materialize, new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
-from tunestar.warehouse import Warehouse, layout, merge, pipeline
+from tunestar.warehouse import Warehouse, etl, layout, merge
 from tunestar.streaming import log_streams as streams
 from tunestar.warehouse.incremental import IncrementalLogLoader
 
@@ -182,7 +182,7 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines -> stored staging_events; rejected lines quarantined."""
     wh = _fresh_warehouse(spark, "load")
     wh.create_tables([STAGING_EVENTS])
-    pipeline.load_staging_events(wh, T.log_lines(spark, data_dir), new_workspace(spark, "quarantine"))
+    etl.load_staging_events(wh, T.log_lines(spark, data_dir), new_workspace(spark, "quarantine"))
     return wh.table(STAGING_EVENTS.name)
 
 
@@ -190,7 +190,7 @@ def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files -> stored staging_songs; rejected files quarantined."""
     wh = _fresh_warehouse(spark, "load")
     wh.create_tables([STAGING_SONGS])
-    pipeline.load_staging_songs(wh, T.song_files(spark, data_dir), new_workspace(spark, "quarantine"))
+    etl.load_staging_songs(wh, T.song_files(spark, data_dir), new_workspace(spark, "quarantine"))
     return wh.table(STAGING_SONGS.name)
 
 
@@ -235,15 +235,15 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset, load raw JSON into staging, build the star, report row counts."""
     wh = _fresh_warehouse(spark, "etl", buckets=_bucket_count(spark))
     quarantine = new_workspace(spark, "quarantine")
-    return pipeline.run_etl(wh, T.log_lines(spark, data_dir), T.song_files(spark, data_dir), quarantine)
+    return etl.run_etl(wh, T.log_lines(spark, data_dir), T.song_files(spark, data_dir), quarantine)
 
 
 def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse job twice without a reset: every table doubles."""
     wh = _fresh_warehouse(spark, "etl")
     lines, files = T.log_lines(spark, data_dir), T.song_files(spark, data_dir)
-    pipeline.run_etl(wh, lines, files, new_workspace(spark, "quarantine"))
-    return pipeline.run_etl(wh, lines, files, new_workspace(spark, "quarantine"), reset=False)
+    etl.run_etl(wh, lines, files, new_workspace(spark, "quarantine"))
+    return etl.run_etl(wh, lines, files, new_workspace(spark, "quarantine"), reset=False)
 
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -253,13 +253,13 @@ def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     events, songs = _staging(spark, data_dir)
     wh.insert(events, STAGING_EVENTS.name)
     wh.insert(songs, STAGING_SONGS.name)
-    pipeline.insert_star(wh)
+    etl.insert_star(wh)
     return wh
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports, in order, over the stored warehouse."""
-    return pipeline.run_reports(_stored_star(spark, data_dir))
+    return etl.run_reports(_stored_star(spark, data_dir))
 
 
 ADHOC_EXAMPLE_SQL = """
@@ -271,7 +271,7 @@ GROUP BY t.year, t.month, f.level
 
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ADHOC_EXAMPLE_SQL, args: dict | None = None) -> DataFrame:
     """Any user-written Spark SQL over the stored warehouse tables."""
-    return pipeline.adhoc_sql(spark, _stored_star(spark, data_dir), text, args)
+    return etl.adhoc_sql(spark, _stored_star(spark, data_dir), text, args)
 
 
 # --- listening activity ------------------------------------------------------

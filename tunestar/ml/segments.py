@@ -31,13 +31,13 @@ SEGMENT_FEATURES = (
 def user_segments(events: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """user_id, segment (0..k-1) and the profile features it was clustered on."""
     profiles = user_profiles(events)
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
             KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=30),
         ]
     )
-    model = pipeline.fit(profiles)
+    model = stages.fit(profiles)
     out = model.transform(profiles)
     return out.select(F.col("user_id").cast("int"), F.col("segment").cast("int"), *SEGMENT_FEATURES)
