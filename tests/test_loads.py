@@ -137,6 +137,15 @@ def test_strict_load_writes_nothing(spark):
     assert wh.count("staging_events") == 0
 
 
+def test_strict_run_keeps_the_stored_warehouse_on_bad_input(spark):
+    wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
+    etl.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES))
+    bad = _lines(spark, LOG_LINES + ['{"userId":"abc"}'])
+    with pytest.raises(J.LoadRejected):
+        etl.run_etl(wh, bad, _files(spark, SONG_BODIES), strict=True)
+    assert wh.count("staging_events") == 8 and wh.count("ft_songplays") == 4
+
+
 def test_rerun_without_reset_doubles(spark):
     wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}")
     first = {r.table_name: r.n_rows for r in etl.run_etl(wh, _lines(spark, LOG_LINES), _files(spark, SONG_BODIES)).collect()}
