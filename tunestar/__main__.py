@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tunestar.zip -m tunestar top_songs /data/landing --show 20
+    spark-submit --py-files tunestar.zip tunestar/__main__.py top_songs /data/landing --show 20
     python -m tunestar run_etl /data/landing --output /shared/results/etl-counts
 
 The job's result is shown (--show) or written as Parquet to a new folder
