@@ -33,7 +33,14 @@ CLUSTER_DEFAULTS = {
 
 
 def build_session(app_name: str = "tunestar", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the cluster defaults above; keyword settings override them."""
+    """A session with the cluster defaults above; keyword settings override them.
+
+    A session that is already running is returned as it is: whoever started
+    it owns its configuration.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
