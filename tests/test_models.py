@@ -69,3 +69,9 @@ def test_segments_cover_every_user_once(spark):
     users = jobs.T.listen_events(spark, data_dir("sf0.01")).where("userId is not null and ts is not null").select("userId").distinct().count()
     assert seg.count() == users == seg.select("user_id").distinct().count()
     assert seg.select("segment").distinct().count() == 4
+
+
+def test_segments_repeat_with_the_same_seed(spark):
+    first = {r.user_id: r.segment for r in jobs.user_segments(spark, data_dir("sf0.01")).collect()}
+    second = {r.user_id: r.segment for r in jobs.user_segments(spark, data_dir("sf0.01")).collect()}
+    assert first == second
