@@ -493,7 +493,7 @@ def incremental_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "merge")
     merge.merge_star_batch(wh, events, songs)
     merge.merge_star_batch(wh, events, songs)
-    return audits.table_counts({t.name: wh.table(t.name) for t in STAR_TABLES})
+    return audits.table_counts({t.name: wh.table(t.name) for t in STAR_TABLES}).select("table_name", "n_rows")
 
 
 def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
