@@ -4,8 +4,9 @@ over the document tables in `data_dir`."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunestar.llm import license_scan, quality_rules
+from tunestar.llm import license_scan, quality_rules, substring_dedup
 from tunestar.sources.tables import read_dataset
 
 
@@ -17,3 +18,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and license texts in every document."""
     return license_scan.scan(read_dataset(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 35-word passages that occur elsewhere, as word
+    counts and a fingerprint of the remaining text."""
+    kept = substring_dedup.remove_repeats(read_dataset(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
