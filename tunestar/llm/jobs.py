@@ -6,10 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import license_scan, quality_rules, substring_dedup
+from tunestar.llm import jaccard_join, license_scan, quality_rules, substring_dedup
 from tunestar.sources.tables import read_dataset
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return jaccard_join.near_duplicates(read_dataset(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures and the keep-or-drop verdict of every document."""
     return quality_rules.quality_report(read_dataset(spark, data_dir, "documents"))
