@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import jaccard_join, license_scan, quality_rules, substring_dedup
+from tunestar.llm import decontaminate, jaccard_join, license_scan, quality_rules, substring_dedup
 from tunestar.sources.tables import read_dataset
 
 
@@ -30,3 +30,16 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     counts and a fingerprint of the remaining text."""
     kept = substring_dedup.remove_repeats(read_dataset(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    overlap = decontaminate.benchmark_overlap(read_dataset(spark, data_dir, "documents"), read_dataset(spark, data_dir, "benchmark"))
+    return overlap.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
