@@ -3,10 +3,10 @@ over the document tables in `data_dir`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, quality_rules, substring_dedup
+from tunestar.llm import decontaminate, jaccard_join, license_scan, quality_rules, secret_scan, substring_dedup
 from tunestar.sources.tables import read_dataset
 
 
@@ -43,3 +43,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as counts by kind and lists of places."""
+    found = secret_scan.scan(read_dataset(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    forms = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(forms), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
