@@ -3,10 +3,12 @@ over the document tables in `data_dir`."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, quality_rules, secret_scan, substring_dedup
+from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, substring_dedup
 from tunestar.sources.tables import read_dataset
 
 
@@ -64,3 +66,13 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(forms), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces placed in sequences of 1,024 ids."""
+    return packing.pack(read_dataset(spark, data_dir, "documents"), default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
