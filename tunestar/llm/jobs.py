@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, substring_dedup
+from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, substring_dedup, training_order
+from tunestar.session import new_workspace
 from tunestar.sources.tables import read_dataset
 
 
@@ -76,3 +77,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' token ids written to shards in a shuffled training order;
+    per slot its sequence, where its first id comes from, and a checksum."""
+    path = new_workspace(spark, "training-order")
+    layout = training_order.write_in_order(read_dataset(spark, data_dir, "documents"), path, default_tokenizer(), key=2718281828)
+    records = training_order.read_in_order(spark, path, layout)
+    return records.select("slot", "sequence", "doc_id", "start", F.crc32("ids").alias("ids_crc32"))
