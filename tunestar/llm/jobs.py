@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, substring_dedup, training_order
+from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, site_style, substring_dedup, training_order
 from tunestar.session import new_workspace
 from tunestar.sources.tables import read_dataset
 
@@ -86,3 +86,8 @@ def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame
     layout = training_order.write_in_order(read_dataset(spark, data_dir, "documents"), path, default_tokenizer(), key=2718281828)
     records = training_order.read_in_order(spark, path, layout)
     return records.select("slot", "sequence", "doc_id", "start", F.crc32("ids").alias("ids_crc32"))
+
+
+def pages_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return site_style.extract_main_text(read_dataset(spark, data_dir, "pages"))
