@@ -25,15 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.components import connected_components
 from tunestar.llm.hashed_text import STEP, mix, slices, window_hashes, word_hashes
 from tunestar.llm.stored import stored
+from tunestar.llm.words import fresh_name
 
 SAMPLE = 15
-TILE = 2048  # sets compared at once
+TILE = 512  # sets compared at once
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +208,8 @@ def _link(percent: int):
 
 
 def _in_tiles(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    return members.groupBy(*keys).applyInArrow(_link(percent), "a long, b long")
+    # A large group's tiles go to different tasks.
+    return members.repartition(*keys).groupBy(*keys).applyInArrow(_link(percent), "a long, b long")
 
 
 def candidates(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
@@ -319,3 +321,18 @@ def near_duplicates(
     return described.join(named, "node", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, with one row left of each group:
+    that of the smallest doc_id, and one of its repeated rows.
+
+    Rows without a doc_id give way to linked rows that have one; among
+    themselves only copies are removed.
+    """
+    groups = stored(near_duplicates(docs, width, percent), "near-duplicates")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    copy = fresh_name(docs, "copy")
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    remaining = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept), "left_semi")
+    return remaining.withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1).drop(copy)

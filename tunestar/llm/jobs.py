@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_rules, secret_scan, site_style, substring_dedup, training_order
+from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_classifier, quality_rules, secret_scan, site_style, substring_dedup, training_order
 from tunestar.session import new_workspace
 from tunestar.sources.tables import read_dataset
 
@@ -91,3 +91,13 @@ def sequences_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame
 def pages_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     return site_style.extract_main_text(read_dataset(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document; 0.3 and more is predicted good."""
+    docs = read_dataset(spark, data_dir, "documents")
+    trees = quality_classifier.train(docs, read_dataset(spark, data_dir, "labels"))
+    scored = quality_classifier.score_documents(docs, trees)
+    return scored.select(
+        "doc_id", quality_classifier.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
