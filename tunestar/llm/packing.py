@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tunestar.llm.stored import stored
 from tunestar.llm.tokens import encoder
 
-CLASS = 4  # lengths are rounded up to a multiple of this when patterns are made
+CLASS = 8  # lengths are rounded up to a multiple of this when patterns are made
 GAP = 0.004  # the linear program ends this close to a bound
 
 
