@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tunestar.operators.ordered import neighbour, running_sum, sessionize
+from tunestar.operators.ordered import gap_sessions, neighbour, running_sum
 from tunestar.operators.topk import top_k_per_group
 
 BASE = datetime.datetime(2019, 1, 1)
@@ -53,13 +53,23 @@ def test_running_sum_matches_cumulative_sum(spark):
 def test_sessionize_matches_gap_rule(spark):
     rows = _rows(5)
     df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, v int, id int")
-    got = {r.id: r.session_no for r in sessionize(df, "k", "ts", 600, "session_no", slice_seconds=180).collect()}
-    last, number = {}, {}
-    for k, ts, v, i in sorted(rows, key=lambda r: (r[0], r[1], r[3])):
-        if k not in last or (ts - last[k]).total_seconds() > 600:
-            number[k] = number.get(k, 0) + 1
-        last[k] = ts
-        assert got[i] == number[k]
+    sessions, last = [], {}
+    for k, ts, _, _ in sorted(rows, key=lambda r: (r[0], r[1])):
+        if k not in last or (ts - last[k][3]).total_seconds() > 600:
+            last[k] = [k, last[k][1] + 1 if k in last else 1, ts, ts, 0]
+            sessions.append(last[k])
+        last[k][3] = ts
+        last[k][4] += 1
+    for _ in range(3):
+        # Equal timestamps, also as a user's first rows, arrive in any order.
+        shuffled = df.orderBy(F.rand())
+        got = gap_sessions(shuffled, "k", "ts", 600, slice_seconds=180).select("k", "session_no", "session_start", "session_end", "n")
+        assert sorted(map(tuple, got.collect())) == [tuple(s) for s in sorted(sessions)]
+
+
+def test_running_sum_gives_ties_one_sum(spark):
+    df = spark.createDataFrame([(1, BASE, 1)] * 3, "k int, ts timestamp_ntz, v int")
+    assert [r.s for r in running_sum(df, ["k"], ["ts"], F.col("v"), "s").collect()] == [3, 3, 3]
 
 
 def test_top_k_per_group_matches_full_sort(spark):

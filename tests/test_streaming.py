@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag, spark_rows
 from tests.conftest import data_dir
+from tunestar import jobs
+from tunestar.operators.ordered import gap_sessions
 from tunestar.operators.star import is_play
 from tunestar.sources import json_load as J
 from tunestar.streaming import log_streams as streams
@@ -95,15 +97,32 @@ def test_session_windows_stream(spark, replay):
     root, _ = replay("listen_events", lambda src, r: streams.session_windows_stream(_events(spark, src), f"{r}/out", f"{r}/cp"))
     got = streams.session_windows_result(spark, f"{root}/out", _all_events(spark))
     plays = _all_events(spark).where(is_play()).select(F.col("userId").alias("user_id"), "ts")
-    from tunestar.operators.ordered import sessionize
-
-    expected = (
-        sessionize(plays, "user_id", "ts", 1800, "_n")
-        .groupBy("user_id", "_n")
-        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("n_plays"))
-        .drop("_n")
-    )
-    assert_same_bag(spark_rows(got), spark_rows(expected), "sessions")
+    expected = []
+    for user, ts in sorted(map(tuple, plays.collect())):
+        if not expected or expected[-1][0] != user or (ts - expected[-1][2]).total_seconds() > 1800:
+            expected.append([user, ts, ts, 0])
+        expected[-1][2] = ts
+        expected[-1][3] += 1
+    assert_same_bag(spark_rows(got), expected, "sessions")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_sessions_of_a_user_lie_apart(spark, scale):
+    if not os.path.exists(data_dir(scale)):
+        pytest.skip(f"no {scale} tables")
+    sessions = jobs.stream_session_windows(spark, data_dir(scale)).collect()
+    last = {}
+    for r in sorted(sessions, key=lambda r: (r.user_id, r.session_start)):
+        assert r.user_id not in last or (r.session_start - last[r.user_id]).total_seconds() > 1800
+        last[r.user_id] = r.session_end
+    assert sessions
+
+
+def test_streams_read_a_folder_of_part_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "parts")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "listen_events.parquet")).repartition(5).write.parquet(f"{folder}/listen_events.parquet")
+    for job in (jobs.stream_song_play_counts, jobs.stream_session_windows, jobs.stream_user_latest_level, jobs.stream_plays_per_hour):
+        assert_same_bag(spark_rows(job(spark, folder)), spark_rows(job(spark, data_dir("sf0.001"))), job.__name__)
 
 
 def test_user_latest_level_stream(spark, replay):
@@ -130,7 +149,5 @@ def test_sessionize_gap_boundary(spark):
     # A gap of exactly 30 minutes continues a session; one second more starts a new one.
     one = spark.createDataFrame([(1, "2019-01-01 00:00:00"), (1, "2019-01-01 00:30:00"), (1, "2019-01-01 01:00:01")], "u int, t string")
     one = one.select("u", F.col("t").cast("timestamp_ntz").alias("ts"))
-    from tunestar.operators.ordered import sessionize
-
-    got = sorted((r.ts.strftime("%H:%M:%S"), r.session_no) for r in sessionize(one, "u", "ts", 1800, "session_no").collect())
-    assert got == [("00:00:00", 1), ("00:30:00", 1), ("01:00:01", 2)]
+    got = sorted((r.session_no, r.session_start.strftime("%H:%M:%S"), r.n) for r in gap_sessions(one, "u", "ts", 1800).collect())
+    assert got == [(1, "00:00:00", 2), (2, "01:00:01", 1)]

@@ -16,6 +16,8 @@ def truncate_decimal(text: Column, precision: int, scale: int) -> Column:
 
     Returns NULL when the text is not a number or the value does not fit.
     """
-    wide = text.try_cast("decimal(38,18)")
+    # Digits beyond the widest scale would round the cast.
+    digits = F.regexp_replace(F.trim(text), r"^([+-]?[0-9]*[.][0-9]{18})[0-9]+$", "$1")
+    wide = digits.try_cast("decimal(38,18)")
     cut = F.when(wide >= 0, F.floor(wide, F.lit(scale))).otherwise(F.ceil(wide, F.lit(scale)))
     return cut.try_cast(f"decimal({precision},{scale})")

@@ -16,9 +16,11 @@ def epoch_millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds (bigint) to a UTC wall-clock TIMESTAMP_NTZ.
 
     Adding milliseconds to the NTZ epoch keeps the value independent of the
-    session time zone, unlike timestamp_millis.
+    session time zone, unlike timestamp_millis.  NULL outside the years 1 to
+    9999, which is what a timestamp can hold.
     """
-    return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
+    held = ms.between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(held, F.timestamp_add("MILLISECOND", F.when(held, ms), F.expr(_EPOCH)))
 
 
 def weekday_sunday0(ts: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tunestar.ml import churn, recommend, segments
 from tunestar.operators import graph
 from tunestar.operators import star as S
+from tunestar.operators.constraints import enforce_not_null
 from tunestar.plans import activity, approx, audits, catalogue, logfiles, reports, songplays
 from tunestar.schema import (
     DM_ARTISTS,
@@ -233,7 +234,7 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset, load raw JSON into staging, build the star, report row counts."""
-    wh = _fresh_warehouse(spark, "etl", buckets=_bucket_count(spark))
+    wh = _fresh_warehouse(spark, "etl")
     quarantine = new_workspace(spark, "quarantine")
     return etl.run_etl(wh, T.log_lines(spark, data_dir), T.song_files(spark, data_dir), quarantine)
 
@@ -248,7 +249,7 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     """Staging taken row for row from the typed datasets, star built and stored."""
-    wh = _fresh_warehouse(spark, "star", buckets=_bucket_count(spark))
+    wh = _fresh_warehouse(spark, "star")
     wh.reset()
     events, songs = _staging(spark, data_dir)
     wh.insert(events, STAGING_EVENTS.name)
@@ -461,20 +462,21 @@ def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- layouts and merges ------------------------------------------------------
 
 
-def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The fact stored bucketed and sorted by artist_id, read back."""
     events, songs = _staging(spark, data_dir)
     db = new_database_name("layout")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     table = f"`{db}`.`ft_songplays`"
-    layout.write_bucketed(S.songplay_rows(events, songs), table, "artist_id", buckets, id_column="songplay_id")
+    fact = enforce_not_null(S.songplay_rows(events, songs), FT_SONGPLAYS.required_columns, "ft_songplays")
+    layout.write_bucketed(fact, table, "artist_id", buckets or _bucket_count(spark), id_column="songplay_id")
     return spark.table(table)
 
 
-def write_time_sorted(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def write_time_sorted(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """dm_time stored in disjoint, sorted start_time ranges, read back."""
     path = f"{new_workspace(spark, 'time-sorted')}/dm_time"
-    layout.write_range_sorted(S.build_dm_time(_events(spark, data_dir)), path, "start_time", partitions)
+    layout.write_range_sorted(S.build_dm_time(_events(spark, data_dir)), path, "start_time", partitions or _bucket_count(spark))
     return spark.read.parquet(path)
 
 
@@ -482,7 +484,8 @@ def write_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame
     """The fact exported as year=/month= Parquet folders; rows per folder."""
     events, songs = _staging(spark, data_dir)
     path = f"{new_workspace(spark, 'songplays-by-month')}/ft_songplays"
-    layout.write_by_year_month(S.songplay_rows(events, songs), path, "start_time", id_column="songplay_id", files_per_month=4)
+    fact = enforce_not_null(S.songplay_rows(events, songs), FT_SONGPLAYS.required_columns, "ft_songplays")
+    layout.write_by_year_month(fact, path, "start_time", id_column="songplay_id", files_per_month=_bucket_count(spark))
     return layout.folder_counts(spark, path)
 
 
@@ -504,8 +507,14 @@ def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- streaming -----------------------------------------------------------------
-# Each job replays a landed dataset as a stream (its file is the stream's only
-# input file), runs until the available input is consumed, and returns the sink.
+# Each job reads a landed dataset, a file or a folder of part files, as a stream,
+# runs until the available input is consumed, and returns the sink.
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """The dataset as a pattern: a stream takes a pattern for a single file and
+    for a folder alike."""
+    return f"{data_dir}/{name}.parque[t]"
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -516,7 +525,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log ingested as a stream into staging, rejects quarantined, restart-safe."""
     root = new_workspace(spark, "stream-log-ingest")
-    lines = streams.line_stream(spark, data_dir, "log_lines.parquet")
+    lines = streams.line_stream(spark, _stream_source(data_dir, "log_lines"))
     streams.ingest_log_stream(lines, f"{root}/staging", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return streams.read_batches(spark, f"{root}/staging", streams.EVENT_SCHEMA)
 
@@ -524,7 +533,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows streamed into staging with re-deliveries dropped within the lateness."""
     out, checkpoint = _stream_dirs(spark, "stream-dedup")
-    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    events = streams.event_stream(spark, _stream_source(data_dir, "listen_events"))
     streams.dedup_event_stream(events, out, checkpoint).awaitTermination()
     return spark.read.schema(streams.EVENT_SCHEMA).parquet(out)
 
@@ -532,7 +541,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hourly event-time window, windows emitted once final."""
     out, checkpoint = _stream_dirs(spark, "stream-hourly")
-    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    events = streams.event_stream(spark, _stream_source(data_dir, "listen_events"))
     streams.plays_per_hour_stream(events, out, checkpoint).awaitTermination()
     return streams.plays_per_hour_result(spark, out, _events(spark, data_dir))
 
@@ -540,7 +549,7 @@ def stream_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running plays per (song, artist), updated as rows stream in."""
     out, checkpoint = _stream_dirs(spark, "stream-song-counts")
-    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    events = streams.event_stream(spark, _stream_source(data_dir, "listen_events"))
     streams.song_play_counts_stream(events, out, checkpoint).awaitTermination()
     return streams.song_play_counts(spark, out)
 
@@ -548,7 +557,7 @@ def stream_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-minute-gap listening sessions per user over the streamed log."""
     out, checkpoint = _stream_dirs(spark, "stream-sessions")
-    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    events = streams.event_stream(spark, _stream_source(data_dir, "listen_events"))
     streams.session_windows_stream(events, out, checkpoint).awaitTermination()
     return streams.session_windows_result(spark, out, _events(spark, data_dir))
 
@@ -556,7 +565,7 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest attributes upserted batch by batch from the stream."""
     out, checkpoint = _stream_dirs(spark, "stream-users")
-    events = streams.event_stream(spark, data_dir, "listen_events.parquet")
+    events = streams.event_stream(spark, _stream_source(data_dir, "listen_events"))
     streams.user_latest_level_stream(events, out, checkpoint).awaitTermination()
     return merge.LatestUsersTable(spark, out).read()
 

@@ -9,19 +9,21 @@ give each partition's offset), so the id map never passes through the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def dense_index(values: DataFrame, col: str, out: str, partitions: int = 8) -> DataFrame:
+def dense_index(values: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
     """Map each distinct value of `col` to a dense int in [0, n).
 
     Values are range-partitioned and checkpointed so partition contents are
     fixed; each partition's offset is the count of values in earlier
     partitions (one small row per partition).
     """
+    partitions = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = values.select(col).distinct().repartitionByRange(partitions, col).withColumn("_p", F.spark_partition_id())
     keys = keys.checkpoint()
     sizes = keys.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
@@ -42,8 +44,16 @@ def recommend_songs(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int
         regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed,
     )
     model = als.fit(ratings)
-    # Ask for k more than needed so that k unplayed songs remain per user.
-    recs = model.recommendForAllUsers(k + 20)
+    # A user's k unplayed songs are among their k + (songs played) best ones.
+    # Users are asked for in bands of that number, at most one per power of two.
+    played = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
+    played = played.withColumn("band", F.length(F.bin("songs"))).checkpoint()
+    bands = played.groupBy("band").agg(F.max("songs").alias("most")).collect()
+    if not bands:
+        return fact.sparkSession.createDataFrame([], "user_id int, rank int, song_id string, score double")
+    recs = reduce(
+        DataFrame.union, [model.recommendForUserSubset(played.where(F.col("band") == b["band"]), k + b["most"]) for b in bands]
+    )
     flat = recs.select("user_id", F.posexplode("recommendations").alias("_pos", "_r")).select(
         "user_id", F.col("_r.song_ix").alias("song_ix"), F.col("_r.rating").alias("score")
     )

@@ -27,7 +27,8 @@ def pagerank(
 
     r(B) = (1 - d)/N + d * (sum_A r(A) w(A,B)/W(A) + D/N), where D is the rank
     held by nodes with no out-weight.  Iterates until the summed absolute
-    change is below `tolerance`.  Returns (node, rank).
+    change is below `tolerance`; raises RuntimeError if it is not after
+    `max_iterations`.  Returns (node, rank).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,5 +62,5 @@ def pagerank(
         ).first()[0]
         ranks = updated
         if change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")

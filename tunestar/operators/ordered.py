@@ -24,13 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.session import materialize
-
+SLICE_COL = "_slice"
 
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-SLICE_COL = "_slice"
 
 
 def with_time_slice(df: DataFrame, ts: str, slice_seconds: int) -> DataFrame:
@@ -91,11 +89,13 @@ def running_sum(
     ts: str | None = None,
     slice_seconds: int = 3600,
 ) -> DataFrame:
-    """Add `out`: the running sum of `value` per key in `order`, this row included."""
+    """Add `out`: the running sum of `value` per key in `order`, this row and
+    those that tie with it included."""
     ts = ts or order[0]
     sliced = df if SLICE_COL in df.columns else with_time_slice(df, ts, slice_seconds)
     sliced = sliced.withColumn("_v", value)
-    w_in = Window.partitionBy(*keys, SLICE_COL).orderBy(*[F.col(c) for c in order]).rowsBetween(
+    # A RANGE frame gives rows that tie in `order` the same sum.
+    w_in = Window.partitionBy(*keys, SLICE_COL).orderBy(*[F.col(c) for c in order]).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     w_slices = Window.partitionBy(*keys).orderBy(SLICE_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,18 +113,34 @@ def running_sum(
     return result if SLICE_COL in df.columns else result.drop(SLICE_COL)
 
 
-def sessionize(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_no", slice_seconds: int = 3600
-) -> DataFrame:
-    """Number each key's gap-separated sessions 1, 2, ... in time order.
+def merge_sessions(parts: DataFrame, key: str, gap_seconds: int, out: str = "session_no") -> DataFrame:
+    """Join a key's session parts (session_start, session_end, n) that lie at
+    most `gap_seconds` apart, and number the sessions 1, 2, ... in time order."""
+    earlier = Window.partitionBy(key).orderBy("session_start", "session_end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("session_end").over(earlier)
+    gap = F.timestamp_diff("MICROSECOND", reached, F.col("session_start"))
+    starts = F.when(reached.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    so_far = Window.partitionBy(key).orderBy("session_start", "session_end").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = parts.withColumn("_starts", starts).withColumn(out, F.sum("_starts").over(so_far))
+    return numbered.groupBy(key, out).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n").alias("n")
+    )
+
 
-    A row starts a session when it is the key's first or comes more than
-    `gap_seconds` after the previous row; an equal gap continues it.
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_no", slice_seconds: int = 3600) -> DataFrame:
+    """Sessions of each key: key, `out`, session_start, session_end and n (rows).
+
+    A session ends where more than `gap_seconds` pass before the next row.  Rows
+    are first joined to parts within each time slice, in one shuffle that
+    spreads a busy key over its slices; then the few parts are joined per key.
     """
-    sliced = materialize(with_time_slice(df, ts, slice_seconds))
-    prev = neighbour(sliced, [key], [ts], [ts], "_prev", "previous")
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev")[ts], F.col(ts))
-    starts = F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    flagged = materialize(prev.withColumn("_start", starts).drop("_prev"))
-    numbered = running_sum(flagged, [key], [ts], F.col("_start"), out)
-    return numbered.drop("_start", SLICE_COL)
+    inside = Window.partitionBy(key, SLICE_COL).orderBy(ts)
+    gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(inside), F.col(ts))
+    flagged = with_time_slice(df, ts, slice_seconds).withColumn("_starts", F.when(gap > gap_seconds * 1_000_000, 1).otherwise(0))
+    so_far = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        flagged.withColumn("_part", F.sum("_starts").over(so_far))
+        .groupBy(key, SLICE_COL, "_part")
+        .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n"))
+    )
+    return merge_sessions(parts, key, gap_seconds, out)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.time import iso_week_start, weekday_name, weekday_sunday0
-from tunestar.operators.ordered import neighbour, sessionize
+from tunestar.operators.ordered import gap_sessions, neighbour
 from tunestar.operators.star import is_play
 from tunestar.operators.topk import top_k_per_group
 from tunestar.session import materialize
@@ -79,9 +79,13 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def sessionize_by_gap(events: DataFrame, gap_minutes: int = 30, slice_seconds: int = 3600) -> DataFrame:
     plays = distinct_plays(events).where(F.col("ts").isNotNull()).select("userId", "ts")
-    numbered = sessionize(plays, "userId", "ts", gap_minutes * 60, "session_no", slice_seconds)
-    return numbered.groupBy(F.col("userId").alias("user_id"), F.col("session_no").cast("int").alias("session_no")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), _count("n_plays")
+    sessions = gap_sessions(plays, "userId", "ts", gap_minutes * 60, "session_no", slice_seconds)
+    return sessions.select(
+        F.col("userId").alias("user_id"),
+        F.col("session_no").cast("int").alias("session_no"),
+        "session_start",
+        "session_end",
+        F.col("n").alias("n_plays"),
     )
 
 

@@ -11,8 +11,9 @@ from tunestar.sources.json_load import ACCEPTED, BLANK, REJECTED, classify_log_l
 
 
 def file_date(path: F.Column) -> F.Column:
-    """The date written in a log file's name, e.g. '.../2018-11-26-events-000.json'."""
-    return F.to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})-events[^/]*$", 1), "yyyy-MM-dd")
+    """The date written in a log file's name, e.g. '.../2018-11-26-events-000.json';
+    NULL for a name without one."""
+    return F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})-events[^/]*$", 1).try_cast("date")
 
 
 def log_file_inventory(lines: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ Rules (shared by the activity log and the song catalogue):
 
 * A record whose text is empty or white space only holds nothing and is skipped.
 * Any other record must be exactly one JSON object with no repeated key.  The
-  text is parsed once as the JSON array ``[<text>]``: two objects on one line,
-  trailing garbage, truncation, a repeated key or a non-object all fail that
-  parse or the one-object check.
-* Keys map by exact name to the spec's columns; missing keys and JSON nulls
-  give NULL; unknown keys are ignored.
+  text is parsed once as the JSON array ``[<text>,"<hash of the text>"]``: two
+  objects on one line, trailing text, truncation, a repeated key or a non-object
+  all fail that parse or the check for exactly these two elements.
+* Keys map by exact name to the spec's columns, or a list of JSON paths gives
+  each column its place in the object.  Missing keys and JSON nulls give NULL;
+  unknown keys are ignored.
 * Text: '' and white-space-only become NULL; longer text is cut to whole UTF-8
   characters within the column's byte width.
 * Numbers and numeric text convert to the column type; decimals are cut toward
@@ -22,6 +23,7 @@ column, all JVM-side, so the load is a single narrow map over the input.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,7 @@ BLANK = "blank"
 REJECTED = "rejected"
 ACCEPTED = "accepted"
 
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 
@@ -51,7 +54,8 @@ def _convert(raw: Column, col: ColumnSpec) -> tuple[Column, Column]:
         value = truncate_utf8(text, col.width) if col.width else text
         return value, F.lit(False)
     if t in ("int", "bigint", "double"):
-        value = text.try_cast(t)
+        # A cast alone also takes forms such as '1.5d'.
+        value = F.when(F.trim(text).rlike(_NUMBER), text.try_cast(t))
     elif t == "timestamp_ntz":
         ms = text.try_cast("bigint")
         value = epoch_millis_to_timestamp(ms)
@@ -63,10 +67,12 @@ def _convert(raw: Column, col: ColumnSpec) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def classify(records: DataFrame, spec: TableSpec, text_col: str) -> DataFrame:
+def classify(records: DataFrame, spec: TableSpec, text_col: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Every input row plus the spec's typed columns, `_status` (blank,
     rejected or accepted) and `_reason`, a short text naming the first problem
     of a rejected record.  Typed columns are NULL unless the row is accepted.
+    `paths`, if given, holds one JSON path per column of the spec, such as
+    ``$.user.name[0]``.
 
     The text is parsed once per row: one projection holds the parse and one
     struct of every field as text.  The classified row is emitted through a
@@ -74,16 +80,26 @@ def classify(records: DataFrame, spec: TableSpec, text_col: str) -> DataFrame:
     parse into each filtered expression.
     """
     text = F.col(text_col)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    fields = ", ".join(f"`{c.name}`: string" for c in spec.columns)
+    mark = F.sha2(text, 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     keep = list(records.columns)
-    staged = records.select(
-        *keep,
-        text.rlike(r"^\s*$").alias("_blank"),
-        ((F.array_size(F.try_variant_get(parsed, "$", "array<variant>")) == 1) & F.ltrim(text).startswith("{")).alias(
-            "_single"
-        ),
-        F.try_variant_get(parsed, "$[0]", f"struct<{fields}>").alias("_raw"),
+    variant = F.col("_parsed")
+    if paths is None:
+        fields = ", ".join(f"`{c.name}`: string" for c in spec.columns)
+        raw = F.try_variant_get(variant, "$[0]", f"struct<{fields}>")
+    elif len(paths) == len(spec.columns):
+        places = [f"$[0]{path.removeprefix('$')}" for path in paths]
+        raw = F.struct(*[F.try_variant_get(variant, p, "string").alias(c.name) for p, c in zip(places, spec.columns, strict=True)])
+    else:
+        raise ValueError(f"{len(paths)} paths for the {len(spec.columns)} columns of {spec.name}")
+    # The text cannot hold its own hash, so it cannot pass as the second element.
+    single = (
+        (F.array_size(F.try_variant_get(variant, "$", "array<variant>")) == 2)
+        & (F.try_variant_get(variant, "$[1]", "string") == mark)
+        & text.rlike(r"^\s*[{]")
+    )
+    staged = records.withColumn("_parsed", parsed).select(
+        *keep, text.rlike(r"^\s*$").alias("_blank"), single.alias("_single"), raw.alias("_raw")
     )
 
     typed = staged.select(
@@ -142,23 +158,9 @@ def fail_on_reject(classified: DataFrame, spec: TableSpec) -> DataFrame:
 # --- the activity log -------------------------------------------------------
 
 
-def spread_for_parsing(records: DataFrame) -> DataFrame:
-    """Spread raw records over all cores when the scan yields fewer splits.
-
-    Parsing costs far more per row than moving the text, so a few large
-    unsplittable files are redistributed round-robin first.  Inputs that
-    already have a split per core (any sizeable landing folder) are left as
-    they are, so no shuffle is added at scale.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
-def classify_log_lines(lines: DataFrame) -> DataFrame:
+def classify_log_lines(lines: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
     """log lines (path, line_no, line) classified by the staging_events rules."""
-    return classify(spread_for_parsing(lines), STAGING_EVENTS, "line")
+    return classify(lines, STAGING_EVENTS, "line", paths)
 
 
 def load_staging_events(lines: DataFrame) -> DataFrame:
@@ -176,7 +178,7 @@ def event_load_errors(lines: DataFrame) -> DataFrame:
 
 def classify_song_files(files: DataFrame) -> DataFrame:
     """song files (path, body) classified by the staging_songs rules."""
-    return classify(spread_for_parsing(files), STAGING_SONGS, "body")
+    return classify(files, STAGING_SONGS, "body")
 
 
 def load_staging_songs(files: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tunestar.functions.time import hour_start, instant_to_ntz, ntz_to_instant
-from tunestar.operators.ordered import sessionize
+from tunestar.operators.ordered import gap_sessions, merge_sessions
 from tunestar.operators.star import is_play
 from tunestar.schema import STAGING_EVENTS
 from tunestar.sources import json_load as J
@@ -182,10 +182,14 @@ def song_play_counts(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def session_windows_stream(events: DataFrame, sink: str, checkpoint: str, gap: str = "30 minutes", once: bool = True) -> StreamingQuery:
-    """Per-user gap sessions, appended once the watermark closes them."""
+    """Per-user gap sessions, appended once the watermark closes them.
+
+    A play exactly `gap` after the last one still continues its session, hence
+    the microsecond more.
+    """
     sessions = (
         _with_event_time(events.where(is_play()))
-        .groupBy(F.col("userId").alias("user_id"), F.session_window("_event_time", gap).alias("_s"))
+        .groupBy(F.col("userId").alias("user_id"), F.session_window("_event_time", f"{gap} 1 microsecond").alias("_s"))
         .agg(F.count(F.lit(1)).alias("n_plays"), F.max("ts").alias("session_end"), F.min("ts").alias("session_start"))
         .select("user_id", "session_start", "session_end", "n_plays")
     )
@@ -194,19 +198,20 @@ def session_windows_stream(events: DataFrame, sink: str, checkpoint: str, gap: s
 
 def session_windows_result(spark: SparkSession, sink: str, source: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Closed sessions from the stream plus, for a bounded replay at its end,
-    the still-open sessions: each user's plays after their last closed
-    session, sessionized in batch."""
+    the still-open ones: each user's plays after their last closed session,
+    joined to sessions in batch.  Parts of a session that meet are merged."""
     closed = spark.read.schema(
         "user_id int, session_start timestamp_ntz, session_end timestamp_ntz, n_plays bigint"
     ).parquet(sink)
     last = closed.groupBy("user_id").agg(F.max("session_end").alias("_last"))
     plays = source.where(is_play() & F.col("ts").isNotNull()).select(F.col("userId").alias("user_id"), "ts")
     rest = plays.join(last, "user_id", "left").where(F.col("_last").isNull() | (F.col("ts") > F.col("_last")))
-    numbered = sessionize(rest.select("user_id", "ts"), "user_id", "ts", gap_minutes * 60, "_n")
-    open_sessions = numbered.groupBy("user_id", "_n").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_plays")
+    still_open = gap_sessions(rest.select("user_id", "ts"), "user_id", "ts", gap_minutes * 60)
+    columns = ["user_id", "session_start", "session_end", "n"]
+    parts = closed.withColumnRenamed("n_plays", "n").select(columns).union(still_open.select(columns))
+    return merge_sessions(parts, "user_id", gap_minutes * 60).select(
+        "user_id", "session_start", "session_end", F.col("n").alias("n_plays")
     )
-    return closed.unionByName(open_sessions.drop("_n"))
 
 
 # --- latest user attributes ---------------------------------------------------------------
