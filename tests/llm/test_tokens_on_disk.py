@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.conftest import prose
 from tunestar.llm import packing, training_order
@@ -16,19 +17,19 @@ from tunestar.llm.tokens import Encoder
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no folder with the tokenizer")
 
-TEXTS = [None, "", "a", " a  b\n c \n d  ", "a\n \nb", "x  ", "\n ", "it's 12 3a\t b", "é 　 ü", *(prose(k, 7 * k) for k in range(1, 60)), prose(99, 3000)]
+TEXTS = [None, "", "a", " a  b\n c \n d  ", "a\n \nb", "x  ", "\n ", "it's 12 3a\t b", "é 　 ü <|endoftext|>", "x" * 20000, *(prose(k, 7 * k) for k in range(1, 60)), prose(99, 3000)]
 
 
 @pytest.fixture(scope="module")
 def ids():
-    whole = Encoder(TOKENIZER).encode_whole([t or "" for t in TEXTS])
-    return [np.frombuffer(x + bytes(4), "<u4") for x in whole]
+    """The ids by the `tokenizers` library itself, each text's with 0 after them."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in TEXTS]
 
 
-def test_words_encode_as_in_the_whole_text(ids):
-    encoder = Encoder(TOKENIZER, remembered=10)
-    for _ in range(2):
-        assert [x + bytes(4) for x in encoder.encode([t or "" for t in TEXTS])] == [i.tobytes() for i in ids]
+def test_ids_are_those_of_the_tokenizers_library(ids):
+    assert [x + bytes(4) for x in Encoder(TOKENIZER).encode([t or "" for t in TEXTS])] == [i.tobytes() for i in ids]
 
 
 def test_every_id_is_packed_once(documents, ids):

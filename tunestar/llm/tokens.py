@@ -2,48 +2,40 @@
 
 from __future__ import annotations
 
-import os
-import re
+import json
 from functools import cache
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
+# How byte-level BPE tokenizers cut a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer file of the `tokenizers` library.
 
-    Such tokenizers never merge across a blank that starts a word, so texts are
-    cut there and each distinct word is encoded once, as long as it stays among
-    the `remembered` words.  Texts where a blank stands between other white
-    space, or ends a run of it at the end, are encoded whole.
-    """
+def merge_ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE file as bytes.  The file writes bytes
+    that don't print as the characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    special = {t["content"] for t in model.get("added_tokens", [])}
+    return {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
 
-    INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-    def __init__(self, path: str, remembered: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self.after_blank: dict[str, bytes] = {}
+class Encoder:
+    """Encodes texts with a byte-level BPE file of the `tokenizers` library.
+
+    `tiktoken` does the work: with the same vocabulary it gives the same ids in
+    a fraction of the time.  Strings of special tokens are ordinary text.
+    """
 
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def __init__(self, path: str):
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=merge_ranks(path), special_tokens={})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        words = [None if self.INSIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.after_blank) > self.remembered:
-            self.after_blank.clear()
-        known = self.after_blank
-        new = list({w for parts in words if parts for w in parts[1:] if w not in known})
-        known.update(zip(new, self.encode_whole([f" {w}" for w in new]), strict=True))
-        heads = iter(self.encode_whole([t if parts is None else parts[0] for t, parts in zip(texts, words, strict=True)]))
-        return [
-            next(heads) if parts is None else next(heads) + b"".join(map(known.__getitem__, parts[1:])) for parts in words
-        ]
+        return [self.encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in texts]
 
 
 @cache
