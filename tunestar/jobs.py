@@ -7,6 +7,8 @@ earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from tunestar.ml import churn, recommend, segments
 from tunestar.operators import graph
 from tunestar.operators import star as S
 from tunestar.operators.constraints import enforce_not_null
-from tunestar.plans import activity, approx, audits, catalogue, logfiles, reports, songplays
+from tunestar.plans import activity, approx, audits, catalogue, charts, logfiles, reports, songplays
 from tunestar.schema import (
     DM_ARTISTS,
     DM_SONGS,
     DM_TIME,
     DM_USERS,
     FT_SONGPLAYS,
+    PLAYER_LOG_PATHS,
     STAGING_EVENTS,
     STAGING_SONGS,
     SPECS,
@@ -187,6 +190,15 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(STAGING_EVENTS.name)
 
 
+def load_events_by_paths(spark: SparkSession, data_dir: str, paths: Sequence[str] = PLAYER_LOG_PATHS, strict: bool = False) -> DataFrame:
+    """The newer player's nested log lines -> stored staging_events, by one JSON path per column."""
+    wh = _fresh_warehouse(spark, "load")
+    wh.create_tables([STAGING_EVENTS])
+    lines = T.read_dataset(spark, data_dir, "nested_log_lines")
+    etl.load_staging_events(wh, lines, new_workspace(spark, "quarantine"), strict, paths)
+    return wh.table(STAGING_EVENTS.name)
+
+
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files -> stored staging_songs; rejected files quarantined."""
     wh = _fresh_warehouse(spark, "load")
@@ -607,3 +619,31 @@ def artist_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: gap-derived sessions, plays per session, mean and longest session length."""
     return activity.user_session_stats(_events(spark, data_dir))
+
+
+# --- charts, skips and load ---------------------------------------------------------
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ten song chart of every week, with previous place, weeks on the chart and best place."""
+    return charts.weekly_song_chart(_events(spark, data_dir))
+
+
+def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each song's plays that another play of the session follows within 30 seconds."""
+    return charts.skip_rate_by_song(_events(spark, data_dir))
+
+
+def artist_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each artist's listeners who return to the artist in a later week."""
+    return charts.artist_retention(_events(spark, data_dir))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of session length and plays per subscription level."""
+    return charts.session_length_distribution(_events(spark, data_dir))
+
+
+def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's greatest number of sessions streaming at once, and when."""
+    return charts.peak_concurrent_streams(_events(spark, data_dir))

@@ -75,6 +75,28 @@ STAGING_EVENTS = TableSpec(
     sort_by="ts",
 )
 
+# Where a newer player's log, which nests its keys, holds each staging_events column.
+PLAYER_LOG_PATHS = (
+    "$.track.artist",
+    "$.session.auth",
+    "$.user.name[0]",
+    "$.user.gender",
+    "$.session.item",
+    "$.user.name[1]",
+    "$.track.length",
+    "$.session.level",
+    "$.user.location",
+    "$.event.method",
+    "$.event.page",
+    "$.user.registration",
+    "$.session.id",
+    "$.track.title",
+    "$.event.status",
+    "$.event.ts",
+    "$.client.agent",
+    "$.user.id",
+)
+
 STAGING_SONGS = TableSpec(
     "staging_songs",
     "Staging_Songs:",
