@@ -151,3 +151,30 @@ def test_sessionize_gap_boundary(spark):
     one = one.select("u", F.col("t").cast("timestamp_ntz").alias("ts"))
     got = sorted((r.session_no, r.session_start.strftime("%H:%M:%S"), r.n) for r in gap_sessions(one, "u", "ts", 1800).collect())
     assert got == [(1, "00:00:00", 2), (2, "01:00:01", 1)]
+
+
+def test_a_half_written_batch_is_replaced(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "half-written")
+    source = os.path.join(data_dir("sf0.001"), "log_lines.parquet")
+    expected = J.load_staging_events(spark.read.parquet(source))
+    for target, rows in (("staging", expected), ("quarantine", J.event_load_errors(spark.read.parquet(source)))):
+        left = f"{root}/{target}/batch=0/attempt=0"
+        rows.limit(1).write.parquet(left)
+        os.remove(f"{left}/_SUCCESS")  # as if the driver had stopped while it moved files into place
+    assert streams.read_batches(spark, f"{root}/staging", streams.EVENT_SCHEMA).count() == 0
+    lines = streams.line_stream(spark, source.replace(".parquet", ".parque[t]"))
+    for _ in range(2):
+        streams.ingest_log_stream(lines, f"{root}/staging", f"{root}/quarantine", f"{root}/cp").awaitTermination()
+        assert_same_bag(spark_rows(streams.read_batches(spark, f"{root}/staging", streams.EVENT_SCHEMA)), spark_rows(expected), "staging")
+
+
+def test_a_half_written_snapshot_is_not_the_table(spark, scratch_dir):
+    events = spark.read.parquet(os.path.join(data_dir("sf0.001"), "listen_events.parquet"))
+    table = merge.LatestUsersTable(spark, os.path.join(scratch_dir, "half-written-users"))
+    table.merge(events, version=0)
+    whole = spark_rows(table.read())
+    table.read().limit(1).write.parquet(f"{table.path}/v=1/attempt=0")
+    os.remove(f"{table.path}/v=1/attempt=0/_SUCCESS")
+    assert_same_bag(spark_rows(table.read()), whole, "before the retry")
+    table.merge(events, version=1)
+    assert_same_bag(spark_rows(table.read()), whole, "after the retry")

@@ -23,14 +23,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tunestar.functions.time import hour_start, instant_to_ntz, ntz_to_instant
 from tunestar.operators.ordered import gap_sessions, merge_sessions
 from tunestar.operators.star import is_play
 from tunestar.schema import STAGING_EVENTS
 from tunestar.sources import json_load as J
-from tunestar.sources.files import write_once
+from tunestar.sources.files import read_batches, write_once
 from tunestar.warehouse.merge import LatestUsersTable
 
 EVENT_SCHEMA = ", ".join(f"`{c.name}` {c.data_type}" for c in STAGING_EVENTS.columns)
@@ -100,14 +99,6 @@ def ingest_log_stream(lines: DataFrame, staging: str, quarantine: str, checkpoin
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, once)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows written by a per-batch sink (without the batch column)."""
-    try:
-        return spark.read.schema(f"{schema}, batch bigint").parquet(folder).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # --- de-duplication -------------------------------------------------------------
 
 

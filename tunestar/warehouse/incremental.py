@@ -7,8 +7,9 @@ State lives in one folder:
 * ``ledger/``                 one row per loaded path: run, rows loaded, rows rejected
 
 A run picks the paths absent from the ledger, appends its rows under a fresh
-run id, and only then appends the ledger rows.  The ledger append is the commit point: readers see staging rows
-of committed runs only, so a run stopped midway is invisible and its paths are
+run id, and only then appends the ledger rows, as one file that appears whole or
+not at all.  That file is the commit point: readers see staging rows of
+committed runs only, so a run stopped midway is invisible and its paths are
 picked up again by the next run.
 """
 
@@ -51,11 +52,11 @@ class IncrementalLogLoader:
             rows = self.spark.read.parquet(f"{self.state_dir}/staging")
         except AnalysisException:
             return self.spark.createDataFrame([], ", ".join(f"`{c.name}` {c.data_type}" for c in STAGING_EVENTS.columns))
-        return rows.join(F.broadcast(self._committed_runs()), "load_run", "left_semi").select(*STAGING_EVENTS.column_names)
+        return rows.join(self._committed_runs(), "load_run", "left_semi").select(*STAGING_EVENTS.column_names)
 
     def quarantine(self) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.state_dir}/quarantine")
-        return rows.join(F.broadcast(self._committed_runs()), "load_run", "left_semi").drop("load_run")
+        return rows.join(self._committed_runs(), "load_run", "left_semi").drop("load_run")
 
     def run(self, lines: DataFrame) -> int:
         """Load every path of `lines` not loaded before; returns the number of
@@ -96,7 +97,8 @@ class IncrementalLogLoader:
         entries = materialize(entries)
         n = entries.count()
         if n:
-            entries.write.mode("append").parquet(self._ledger_path)
+            # One row per file loaded; several output files could be cut off between two of them.
+            entries.coalesce(1).write.mode("append").parquet(self._ledger_path)
         return n
 
     def loaded_files(self) -> DataFrame:
