@@ -183,3 +183,13 @@ def test_bucketed_warehouse_joins_fact_and_artists_without_exchange(spark):
     assert "Exchange" not in plan
     events, songs = jobs.T.listen_events(spark, d), jobs.T.song_catalog(spark, d)
     assert rows == S.songplay_rows(events, songs).join(S.build_dm_artists(songs), "artist_id").count()
+
+
+def test_a_merge_reads_only_the_time_of_its_batch(spark):
+    events = spark.read.parquet(os.path.join(data_dir("sf0.001"), "listen_events.parquet"))
+    stored = events.withColumnRenamed("ts", "start_time")
+    day = events.where("ts >= TIMESTAMP_NTZ '2018-12-10' AND ts < TIMESTAMP_NTZ '2018-12-11'")
+    kept = merge.same_period(stored, day)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(start_time" in plan or "GreaterThanOrEqual(ts" in plan
+    assert 0 < kept.count() < events.count() / 5

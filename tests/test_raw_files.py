@@ -53,3 +53,22 @@ def test_files_round_trip(spark, scratch_dir):
     counts = etl.run_etl_from_files(wh, os.path.join(root, "log_data"), os.path.join(root, "song_data"))
     direct = etl.run_etl(Warehouse(spark, f"t_{uuid.uuid4().hex[:8]}"), expected_lines, expected_songs)
     assert sorted(counts.collect()) == sorted(direct.collect())
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"blocks-{uuid.uuid4().hex[:8]}", "log_data")
+    os.makedirs(root)
+    expected = []
+    for name, n in (("a.json", 500), ("b.json", 1), ("c.json", 90)):
+        lines = ["x" * (i % 37) + str(i) for i in range(n)]
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\n" * (n > 1))
+        expected += [(f"log_data/{name}", i + 1, line) for i, line in enumerate(lines)]
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "700")
+    try:
+        result = read_log_files(spark, root)
+        assert_same_bag(spark_rows(result), expected, "lines")
+    finally:
+        spark.conf.set(key, before)

@@ -8,13 +8,13 @@ staging loads take.
 
 Every file below the prefix is read (``recursiveFileLookup``): folder names
 are not partition columns here, and without it a nested tree yields no rows.
-Each file is read whole so that its lines can be numbered exactly; daily log
-files and single-song files are small, and many files spread over many tasks.
+Song files are read whole, one small file per row.  Log files are split like any
+text input, however large they are, and their lines are still numbered exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -39,18 +39,25 @@ def _regex_escape(text: str) -> str:
 def read_log_files(spark: SparkSession, prefix: str, glob: str | None = "*.json") -> DataFrame:
     """(path, line_no, line) for every line of every log file below `prefix`.
 
-    Lines are split on '\\n' with a trailing '\\r' removed; the final empty
-    piece after a closing newline is not a line.
+    Lines end with '\\n'; a '\\r' before it is removed.  A block of a file is read
+    in order by one task, so a line's number follows from its place in the block
+    and the number of lines in the blocks before.
     """
-    files = _whole_files(spark, prefix, glob)
-    pieces = files.select(
-        relative_path(F.col("file_path"), prefix).alias("path"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"),
-        F.size(F.split(F.col("value"), "\n")).alias("_n"),
-        F.col("value").endswith("\n").alias("_closed"),
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    block = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")]
+    lines = reader.text(prefix).select(*block, "value", F.monotonically_increasing_id().alias("id"))
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     )
-    return pieces.where(~(F.col("_closed") & (F.col("_i") == F.col("_n") - 1))).select(
-        "path", (F.col("_i") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+    return lines.join(blocks, ["file_path", "block"]).select(
+        relative_path(F.col("file_path"), prefix).alias("path"),
+        (F.col("before") + F.col("id") - F.col("first") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
 
 
