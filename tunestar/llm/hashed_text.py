@@ -29,14 +29,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches so that `column` holds about `max_bytes` of text each
     (one row at least), and give each slice with its text bytes and row offsets.
     NULL texts are empty."""
     for batch in batches:
-        text = pa.array([], pa.large_string()) if not batch.num_rows else batch.column(column).cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset : text.offset + len(text) + 1] if len(text) else np.zeros(1, np.int64)
-        data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8) if len(text) else np.zeros(0, np.uint8)
+        if not batch.num_rows:
+            continue
+        text = batch.column(column).cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset : text.offset + len(text) + 1]
+        data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8)
         row = 0
         while row < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1

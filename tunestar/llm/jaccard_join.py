@@ -64,6 +64,11 @@ def set_keys(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.where(np.diff(begins) > 0, mix(total[begins[1:]] - total[begins[:-1]]) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def part_of(nodes: np.ndarray) -> np.ndarray:
+    """31 bits of each set's number, above a free lowest bit."""
+    return (nodes >> np.uint64(32) << np.uint64(1)) & np.uint64(0xFFFFFFFF)
+
+
 def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
@@ -99,7 +104,7 @@ def _sample(width: int, percent: int, buckets: int):
             known = node[shared]
             # One set stands for all that share a shingle here; the low bit of
             # its number says that it has been counted.
-            mark = (node[head] >> np.uint64(32) << np.uint64(1)) & np.uint64(0xFFFFFFFF) | shared[head].astype(np.uint64)
+            mark = part_of(node[head]) | shared[head].astype(np.uint64)
             token = token[head]
             bucket = (token % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -112,7 +117,7 @@ def _sample(width: int, percent: int, buckets: int):
                 [
                     pa.array(bucket[cut].astype(np.int32)),
                     pa.Array.from_buffers(pa.binary(), len(cut), [None, pa.py_buffer(offset), pa.py_buffer(packed.tobytes())]),
-                    pa.array([(known >> np.uint64(32) << np.uint64(1) & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()] + [b""] * (len(cut) - 1), pa.binary()),
+                    pa.array([part_of(known).astype(np.uint32).tobytes()] + [b""] * (len(cut) - 1), pa.binary()),
                 ],
                 names=["bucket", "packed", "known"],
             )

@@ -8,7 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontaminate, jaccard_join, license_scan, packing, quality_classifier, quality_rules, secret_scan, site_style, substring_dedup, training_order
+from tunestar.llm import (
+    decontaminate,
+    jaccard_join,
+    license_scan,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    site_style,
+    substring_dedup,
+    training_order,
+)
 from tunestar.session import new_workspace
 from tunestar.sources.tables import read_dataset
 

@@ -177,7 +177,8 @@ def ranked(pieces: DataFrame, by: str) -> DataFrame:
     before = Window.partitionBy(by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = spread.groupBy(by, "part").count().select(by, "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     inside = F.row_number().over(Window.partitionBy(by, "part").orderBy("doc_id", "start")) - 1
-    return spread.withColumn("inside", inside).join(starts, [by, "part"]).withColumn("rank", F.col("before") + F.col("inside")).drop("part", "inside", "before")
+    numbered = spread.withColumn("inside", inside).join(starts, [by, "part"])
+    return numbered.withColumn("rank", F.col("before") + F.col("inside")).drop("part", "inside", "before")
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:

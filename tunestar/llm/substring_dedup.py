@@ -20,7 +20,6 @@ corpus sends one run per batch.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
