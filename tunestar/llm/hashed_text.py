@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches so that `column` holds about `max_bytes` of text each
     (one row at least), and give each slice with its text bytes and row offsets.
@@ -38,8 +38,12 @@ def slices(
     for batch in batches:
         if not batch.num_rows:
             continue
-        text = batch.column(column).cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset : text.offset + len(text) + 1]
+        text = batch.column(column)
+        if text.null_count:
+            text = text.fill_null("")
+        # The text bytes are used where they are; only the offsets are copied.
+        width = np.int64 if pa.types.is_large_string(text.type) else np.int32
+        offsets = np.frombuffer(text.buffers()[1], dtype=width)[text.offset : text.offset + len(text) + 1].astype(np.int64)
         data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8)
         row = 0
         while row < batch.num_rows:
