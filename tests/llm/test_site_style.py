@@ -47,5 +47,14 @@ def test_parts_that_a_site_repeats_are_removed(spark):
     assert all(r.n_chars == len(r.text) for r in result)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    def html(i):
+        return f"<div class=top><p>Welcome</p></div><div class=wrap><article><h1>Title {i}</h1><p>story {i}</p></article></div>"
+
+    rows = [(i, f"http://a.example/{i}", html(max(i, 400))) for i in range(430)]
+    texts = {r.page_id: r.text for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Title {max(i, 400)} story {max(i, 400)}" for i in range(430)}
+
+
 def test_empty_table(spark):
     assert site_style.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []

@@ -4,7 +4,8 @@ All pages of a host are merged into one tree: a node stands for elements at the
 same path of tags and classes.  A node's importance is the entropy of what its
 elements look like (the tags inside them) and of what they say (their text),
 relative to the most it could be for that many elements.  Menus, notices and
-other parts that a site repeats have little entropy; articles have much.  A
+other parts that a site repeats have little entropy; articles have much.  Pages
+that show the same count once, however often they were fetched.  A
 page's text is then read without the branches of low importance, and without
 elements whose tag or class says that they are not part of the article.
 
@@ -15,6 +16,7 @@ its host's unimportant paths.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -153,27 +155,35 @@ def main_text(html: str | None, unimportant: set[str]) -> str:
     return " ".join(b.text for b in kept if unimportant.isdisjoint(b.paths))
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and kind of element: how many the page has.  `page` is the same
+    for all pages that show the same."""
+    kinds = {"host": pa.string(), "page": pa.int64(), "path": pa.string(), "looks": pa.int64(), "says": pa.int64(), "n": pa.int64()}
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            rows = [
-                (host, e.path, xxhash.xxh3_64_intdigest(" ".join(e.looks)) >> 1, xxhash.xxh3_64_intdigest("\n".join(e.text)) >> 1)
-                for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True)
-                for e in read_page(html or "")[1]
-                if e.text and e.tag not in ("html", "body", "article", "main")
-            ]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", "looks", "says"]
-            )
+            rows = []
+            for host, html in set(zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True)):
+                blocks, elements = read_page(html or "")
+                counts = Counter(
+                    (e.path, _digest(" ".join(e.looks)), _digest("\n".join(e.text)))
+                    for e in elements
+                    if e.text and e.tag not in ("html", "body", "article", "main")
+                )
+                page = _digest("\n".join([str(sorted(counts.items())), *(b.text for b in blocks)]))
+                rows += [(host, page, *kind, n) for kind, n in counts.items()]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """host, path, elements, importance: the merged tree of every host.
     `pages` has host and html."""
-    elements = pages.mapInArrow(_elements, "host string, path string, looks long, says long")
+    elements = pages.mapInArrow(_elements, "host string, page long, path string, looks long, says long, n long")
 
     def entropy(column: str, name: str) -> DataFrame:
         """Relative entropy of a column per node, from the counts of its values."""
@@ -182,7 +192,7 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
         counts = both.groupBy("host", "path", column).agg(F.sum("count").alias("count"))
         return counts.groupBy("host", "path").agg(n.alias("elements"), F.when(n > 1, bits / F.ln(n)).otherwise(1.0).alias(name))
 
-    both = stored(elements.groupBy("host", "path", "looks", "says").count(), "page-elements")
+    both = stored(elements.distinct().groupBy("host", "path", "looks", "says").agg(F.sum("n").alias("count")), "page-elements")
     weighed = F.col("presentation") * PRESENTATION + F.col("content") * (1 - PRESENTATION)
     return (
         entropy("says", "content")
