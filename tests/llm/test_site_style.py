@@ -18,6 +18,9 @@ PAGES = {
     "<ul><li>one<li>two</ul><table><tr><td>3<td>4</table>": "one two 3 4",
     "<p title='a > b'>c</p></div></div><p>d": "c d",
     "<article><form>f<input>g</form>t&nbsp;&eacute;&#8217;</article>": "t é’",
+    "<body class='has-sidebar'><article class='post category-cookies'>x</article><nav>n</nav></body>": "x",
+    "<div class='page share'><main>x</main></div>": "x",
+    "<aside><article>teaser</article></aside><div>text</div>": "teaser text",
     "<title>t</title><style>p{}</style><p>1 < 2": "1 < 2",
 }
 
@@ -56,5 +59,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts == {i: f"Title {max(i, 400)} story {max(i, 400)}" for i in range(430)}
 
 
+def test_names_only_weigh_on_what_a_site_tells(spark):
+    html = "<nav><p>Menu</p></nav><div class=social-history><p>Chapter {0}</p></div><div class=plain><p>Imprint</p></div>"
+    rows = [(i, f"http://a.example/{i}", html.format(i)) for i in range(40)]
+    texts = {r.page_id: r.text for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Chapter {i}" for i in range(40)}
+
+
 def test_empty_table(spark):
     assert site_style.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []

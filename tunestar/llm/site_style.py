@@ -6,11 +6,15 @@ elements look like (the tags inside them) and of what they say (their text),
 relative to the most it could be for that many elements.  Menus, notices and
 other parts that a site repeats have little entropy; articles have much.  Pages
 that show the same count once, however often they were fetched.  A
-page's text is then read without the branches of low importance, and without
-elements whose tag or class says that they are not part of the article.
+page's text is then read without the branches of low importance.
 
-Only counts per host and path are gathered, and a page needs just the list of
-its host's unimportant paths.
+Tags and classes that usually stand beside an article, such as `nav` or `ad`,
+lower an element's importance.  They decide alone only where a site has too few
+pages to tell, and never about an element that holds the page's body or article.
+
+Only counts per host and path are gathered, and a page needs just the lists of
+its host's unimportant paths and of those that are important in spite of their
+names.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from tunestar.llm.stored import stored
 
 LOW_IMPORTANCE = 0.1
 LEAST_ELEMENTS = 20  # a node with fewer elements is never called unimportant
+BESIDE = 0.125  # weight of an element whose tag or class says that it stands beside the article
 PRESENTATION = 0.1  # weight of an element's looks; the rest is its text's
 
 TAG = re.compile(
@@ -40,17 +45,16 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNOR
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements without an end tag, whose content is not markup, that run inside a
-# line of text, and that never hold the article's text.
+# line of text, that show no text, and that usually stand beside the article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-NOT_TEXT = frozenset(
-    "script style textarea title head noscript template svg math iframe object canvas audio video nav footer aside form "
-    "button select dialog menu".split()
-)
+NOT_TEXT = frozenset("script style textarea title head noscript template svg math iframe object canvas audio video".split())
+ASIDE = frozenset("nav footer aside form button select dialog menu".split())
+PAGE = frozenset("html body main article".split())
 # Words in classes, ids and roles of parts around an article.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -71,6 +75,8 @@ class Element:
     path: str
     dropped: bool
     article: bool
+    beside: bool  # by its own tag or class
+    holds: bool = False  # the page's body, main part or an article
     looks: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
@@ -81,13 +87,12 @@ class Block:
 
     text: str
     article: bool
-    paths: tuple[str, ...]  # of the elements around it, outermost first
+    around: tuple[Element, ...]  # outermost first
 
 
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
-    """The text blocks of a page that no tag or class rules out, and all
-    elements of the tree.  Missing end tags are supplied as browsers do."""
-    root = Element("", "", False, False)
+    """The visible text blocks of a page, and all elements of the tree.  Missing end tags are supplied as browsers do."""
+    root = Element("", "", False, False, False)
     stack, elements, blocks, pending = [root], [], [], []
 
     def flush() -> None:
@@ -95,7 +100,7 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
             text = " ".join(unescape("".join(pending)).split())
             pending.clear()
             if text and not stack[-1].dropped:
-                blocks.append(Block(text, stack[-1].article, tuple(e.path for e in stack[1:])))
+                blocks.append(Block(text, stack[-1].article, tuple(stack[1:])))
                 for element in stack[1:]:
                     element.text.append(text)
 
@@ -132,11 +137,14 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
         up = stack[-1]
         names = " ".join("".join(n) for n in NAMES.findall(match[3])) if match[3] else ""
         article = up.article or tag in ("article", "main")
-        around = {w.lower() for w in WORD.findall(names)} & AROUND
-        dropped = up.dropped or tag in NOT_TEXT or bool(around) or (tag == "header" and not article) or bool(HIDDEN.search(match[3]))
-        style = f"{tag}.{re.sub(r'[0-9]+', '', names)}" if names else tag
+        names = re.sub(r"[0-9]+", "", names)
+        named = tag in ASIDE or (tag == "header" and not article) or any(w.lower() in AROUND for w in WORD.findall(names))
+        dropped = up.dropped or tag in NOT_TEXT or bool(HIDDEN.search(match[3]))
         up.looks.append(tag)
-        stack.append(Element(tag, f"{up.path}/{style}", dropped, article))
+        if tag in PAGE:
+            for element in stack:
+                element.holds = True
+        stack.append(Element(tag, f"{up.path}/{tag}.{names}" if names else f"{up.path}/{tag}", dropped, article, named and tag not in PAGE))
         if tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>|\Z", re.IGNORECASE).search(html, at)
             at = end.end()
@@ -146,13 +154,21 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
     return blocks, elements
 
 
-def main_text(html: str | None, unimportant: set[str]) -> str:
+def main_text(html: str | None, unimportant: set[str], important: set[str] = frozenset()) -> str:
     """The page's article as one line: the text in its article or main element,
-    or all its text where it marks none, without unimportant branches."""
+    or all its text where it marks none, without unimportant branches.
+
+    Elements beside the article by their names stay if their path is in
+    `important` or if they hold an article.  Articles in such elements may be
+    mere teasers, so they do not rule out the text around them.
+    """
     blocks, _ = read_page(html or "")
-    marked = any(b.article for b in blocks)
-    kept = (b for b in blocks if b.article or not marked)
-    return " ".join(b.text for b in kept if unimportant.isdisjoint(b.paths))
+    marked = any(b.article and not any(e.beside for e in b.around) for b in blocks)
+
+    def stays(element: Element) -> bool:
+        return element.path not in unimportant and (not element.beside or element.holds or element.path in important)
+
+    return " ".join(b.text for b in blocks if (b.article or not marked) and all(map(stays, b.around)))
 
 
 def _digest(text: str) -> int:
@@ -162,7 +178,10 @@ def _digest(text: str) -> int:
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page and kind of element: how many the page has.  `page` is the same
     for all pages that show the same."""
-    kinds = {"host": pa.string(), "page": pa.int64(), "path": pa.string(), "looks": pa.int64(), "says": pa.int64(), "n": pa.int64()}
+    kinds = {
+        "host": pa.string(), "page": pa.int64(), "path": pa.string(), "beside": pa.bool_(), "looks": pa.int64(), "says": pa.int64(),
+        "n": pa.int64(),
+    }
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
@@ -170,9 +189,9 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for host, html in set(zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True)):
                 blocks, elements = read_page(html or "")
                 counts = Counter(
-                    (e.path, _digest(" ".join(e.looks)), _digest("\n".join(e.text)))
+                    (e.path, e.beside, _digest(" ".join(e.looks)), _digest("\n".join(e.text)))
                     for e in elements
-                    if e.text and e.tag not in ("html", "body", "article", "main")
+                    if e.text and e.tag not in PAGE
                 )
                 page = _digest("\n".join([str(sorted(counts.items())), *(b.text for b in blocks)]))
                 rows += [(host, page, *kind, n) for kind, n in counts.items()]
@@ -181,23 +200,24 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """host, path, elements, importance: the merged tree of every host.
-    `pages` has host and html."""
-    elements = pages.mapInArrow(_elements, "host string, page long, path string, looks long, says long, n long")
+    """host, path, beside, elements, importance: the merged tree of every host.
+    `beside` tells elements that stand beside an article by their tag or class;
+    their importance is not lowered yet.  `pages` has host and html."""
+    elements = pages.mapInArrow(_elements, "host string, page long, path string, beside boolean, looks long, says long, n long")
 
     def entropy(column: str, name: str) -> DataFrame:
         """Relative entropy of a column per node, from the counts of its values."""
         n = F.sum("count")
         bits = F.ln(n) - F.sum(F.col("count") * F.ln("count")) / n
-        counts = both.groupBy("host", "path", column).agg(F.sum("count").alias("count"))
-        return counts.groupBy("host", "path").agg(n.alias("elements"), F.when(n > 1, bits / F.ln(n)).otherwise(1.0).alias(name))
+        counts = both.groupBy("host", "path", "beside", column).agg(F.sum("count").alias("count"))
+        return counts.groupBy("host", "path", "beside").agg(n.alias("elements"), F.when(n > 1, bits / F.ln(n)).otherwise(1.0).alias(name))
 
-    both = stored(elements.distinct().groupBy("host", "path", "looks", "says").agg(F.sum("n").alias("count")), "page-elements")
+    both = stored(elements.distinct().groupBy("host", "path", "beside", "looks", "says").agg(F.sum("n").alias("count")), "page-elements")
     weighed = F.col("presentation") * PRESENTATION + F.col("content") * (1 - PRESENTATION)
     return (
         entropy("says", "content")
-        .join(entropy("looks", "presentation").drop("elements"), ["host", "path"])
-        .select("host", "path", "elements", weighed.alias("importance"))
+        .join(entropy("looks", "presentation").drop("elements"), ["host", "path", "beside"])
+        .select("host", "path", "beside", "elements", weighed.alias("importance"))
     )
 
 
@@ -206,8 +226,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             texts = [
-                main_text(html, set(paths or ()))
-                for html, paths in zip(part.column("html").to_pylist(), part.column("paths").to_pylist(), strict=True)
+                main_text(html, set(low or ()), set(high or ()))
+                for html, low, high in zip(*(part.column(c).to_pylist() for c in ("html", "low", "high")), strict=True)
             ]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
@@ -224,13 +244,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     tree = site_style_tree(hosted.where(F.col("host").isNotNull()).select("host", "html"))
-    low = tree.where((F.col("importance") < LOW_IMPORTANCE) & (F.col("elements") >= LEAST_ELEMENTS))
-    # Stored, so that the join is planned by the list's real size.
-    paths = stored(low.groupBy("host").agg(F.collect_list("path").alias("paths")), "unimportant-paths")
+    low = F.col("importance") < LOW_IMPORTANCE
+    high = F.col("beside") & (F.col("importance") * BESIDE >= LOW_IMPORTANCE)
+    told = tree.where((F.col("elements") >= LEAST_ELEMENTS) & (low | high))
+    lists = [F.collect_list(F.when(which, F.col("path"))).alias(name) for name, which in (("low", low), ("high", high))]
+    # Stored, so that the join is planned by the lists' real size.
+    paths = stored(told.groupBy("host").agg(*lists), "told-paths")
     kinds = dict(pages.dtypes)
     return (
         hosted.join(paths, "host", "left")
-        .select("page_id", "url", "html", "paths")
+        .select("page_id", "url", "html", "low", "high")
         .mapInArrow(_extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
