@@ -91,6 +91,20 @@ def test_literals_are_followed_to_sensitive_names():
     assert secret_scan.find_secrets("The key: a long walk. private = true; auth: 'required'") == []
 
 
+def test_values_are_read_whole():
+    def literals(text):
+        return [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "literal"]
+
+    token = ".".join(f"eyJ{i}hbG-ci{i * 7}_Oi" for i in range(60))
+    assert literals('password = "aB3;xY9,kL2!"') == ["aB3;xY9,kL2!"]
+    assert literals(r"{'pwd': 'aB3\'}xY9)kL2', 'id': 'Qz81mKw20pLd'}") == [r"aB3\'}xY9)kL2"]
+    assert literals(f'auth_jwt = "{token}"; x = 1') == literals(f"auth_jwt={token}\n") == [token]
+    assert literals('dsn = "host=db, pwd=Qz81mKw20pLd"') == ["Qz81mKw20pLd"]
+    assert literals("note: don't, passphrase = 'Vn39sHf60jTc'") == ["Vn39sHf60jTc"]
+    assert literals("auth = sign(user1, request2)\nprivate = rows[index1]") == []
+    assert secret_scan.redact(f'auth_jwt = "{token}"') == 'auth_jwt = "[secret]"'
+
+
 def test_secret_scan_and_redaction(documents):
     texts = [None, "", "plain", "pw AKIAABCDEFGHIJKLMN end", "secret=0123456789abcdef0 x"]
     docs = documents(texts)

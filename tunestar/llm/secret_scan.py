@@ -40,10 +40,18 @@ SENSITIVE = {
 }
 HINT = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 
-ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?P<value>[^\s{[;,)}\]][^\n;,)}\]]{0,399})""", re.ASCII
+# A name and its operator; values are read from there, part by part.
+ASSIGNMENT = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?=[^\s{[;,)}\]])""", re.ASCII)
+# Quoted texts end at their closing quote, other parts at blanks and at the
+# characters that end a value.  Apostrophes and lone quotes are skipped.
+VALUE_PART = re.compile(
+    r"""[^\S\n]*+(?:"(?P<double>[^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|"(?P<double_raw>[^"\n]*+)\""""
+    r"""|(?:(?<!\w)|(?<=\W[bBfFrRuUL])|(?<=\W[bBfFrR][bBfFrR]))'(?:(?P<single>[^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|(?P<single_raw>[^'\n]*+)')"""
+    r"""|(?P<run>[^\s"'+;,)}\]][^\s"';,)}\]]*+)|(?P<skipped>["'+]))""",
+    re.ASCII,
 )
-VALUE_PART = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<name>[A-Za-z_][\w.]*)|(?P<bare>[^\s"'+]+)""", re.ASCII)
+NAMES = re.compile(r"[A-Za-z_][\w.]*+(?:\+[A-Za-z_][\w.]*+)*+\+?", re.ASCII)
+CODE = re.compile(r"[(\[{<]")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 LEAST_SCORE = 0.45
 
@@ -65,28 +73,61 @@ def randomness(value: str) -> float:
     return min(bits / min(4.0, math.log2(len(value))), 1.0)
 
 
+def read_value(text: str, at: int, end: int) -> tuple[list[tuple[str, int, int]], int]:
+    """The parts of the value that begins at `at`, as kind (`quoted`, `plain` or
+    `names`), start and end, and where to look for the next assignment."""
+    parts: list[tuple[str, int, int]] = []
+    while part := VALUE_PART.match(text, at, end):
+        kind, at = part.lastgroup, part.end()
+        if kind == "skipped":
+            continue
+        start, stop = part.span(kind)
+        if kind != "run":
+            parts.append(("quoted", start, stop))
+            continue
+        names = NAMES.match(text, start, stop)
+        if names is not None and names.end() == stop:
+            parts.append(("names" if parts else "plain", start, stop))
+        elif not parts:
+            # A call or an index counts by its name, a token as a whole.
+            code = names is not None and CODE.search(text, start, stop) is not None
+            parts.append(("plain", start, names.end() if code else stop))
+            if names is not None:
+                break
+        else:
+            # Prose, code or another assignment goes on after the value.
+            return parts, start if names is not None or parts[-1][0] == "quoted" else parts[-1][1]
+    return parts, at
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """Start, end and score of the literals that reach a sensitive name."""
-    literals: dict[str, list[tuple[int, int, str]]] = {}  # what each name holds so far
+    """Start, end and score of the literals that reach a sensitive name.  Quoted
+    texts can hold assignments of their own, whose names mean nothing outside."""
     best: dict[tuple[int, int], float] = {}
-    for match in ASSIGNMENT.finditer(text):
-        held = []
-        for i, part in enumerate(VALUE_PART.finditer(match["value"])):
-            kind = part.lastgroup
-            if kind == "name" and part[0] in literals:
-                held += literals[part[0]]
-            elif kind in ("double", "single") or i == 0:
-                group = kind if kind in ("double", "single") else 0
-                start = match.start("value") + part.start(group)
-                held.append((start, start + len(part[group]), part[group]))
-            elif kind == "bare":
-                break  # prose goes on after a configuration value
-        held = held[:16]
-        literals[match["name"]] = held
-        how = sensitivity(match["name"])
-        if how:
-            for start, end, value in held:
-                best[start, end] = max(best.get((start, end), 0.0), how * randomness(value))
+    regions = [(0, len(text))]
+    while regions:
+        at, end = regions.pop()
+        literals: dict[str, list[tuple[int, int]]] = {}  # what each name holds so far
+        while match := ASSIGNMENT.search(text, at, end):
+            parts, at = read_value(text, match.end(), end)
+            held = []
+            for kind, start, stop in parts:
+                if kind == "quoted":
+                    held.append((start, stop))
+                    if text.find("=", start, stop) >= 0 or text.find(":", start, stop) >= 0:
+                        regions.append((start, stop))
+                    continue
+                names = text[start:stop].strip("+").split("+")
+                if kind == "plain" and not all(name in literals for name in names):
+                    held.append((start, stop))
+                for name in names:
+                    held += literals.get(name, [])
+            held = held[:16]
+            literals[match["name"]] = held
+            how = sensitivity(match["name"])
+            if how:
+                for span in held:
+                    best[span] = max(best.get(span, 0.0), how * randomness(text[slice(*span)]))
     return [(start, end, score) for (start, end), score in best.items() if score >= LEAST_SCORE]
 
 
@@ -101,9 +142,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if hinted:
         forms = list(found)
-        found += [
-            ("literal", a, b) for a, b, _ in assigned_literals(text) if not any(start <= a and b <= end for _, start, end in forms)
-        ]
+        reached = 0
+        for a, b, _ in sorted(assigned_literals(text), key=lambda found: (found[0], -found[1])):
+            if b > reached and not any(start <= a and b <= end for _, start, end in forms):
+                found.append(("literal", a, b))
+            reached = max(reached, b)
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
