@@ -105,6 +105,14 @@ def test_values_are_read_whole():
     assert secret_scan.redact(f'auth_jwt = "{token}"') == 'auth_jwt = "[secret]"'
 
 
+def test_all_joined_literals_reach_the_name():
+    parts = [f"Qz81mKw20pL{i}" for i in range(40)]
+    direct = "passphrase = " + " + ".join(f'"{p}"' for p in parts)
+    stepwise = 's = ""\n' + "".join(f's = s + "{p}"\n' for p in parts) + "passphrase = s"
+    for code in (direct, stepwise):
+        assert [code[a:b] for kind, a, b in secret_scan.find_secrets(code) if kind == "literal"] == parts
+
+
 def test_secret_scan_and_redaction(documents):
     texts = [None, "", "plain", "pw AKIAABCDEFGHIJKLMN end", "secret=0123456789abcdef0 x"]
     docs = documents(texts)

@@ -107,10 +107,15 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     regions = [(0, len(text))]
     while regions:
         at, end = regions.pop()
-        literals: dict[str, list[tuple[int, int]]] = {}  # what each name holds so far
+        # Per assignment: the most sensitive name reached, its own literals, and
+        # the earlier assignments whose values it takes over.
+        reached: list[float] = []
+        literals: list[list[tuple[int, int]]] = []
+        taken: list[list[int]] = []
+        latest: dict[str, int] = {}
         while match := ASSIGNMENT.search(text, at, end):
             parts, at = read_value(text, match.end(), end)
-            held = []
+            held, sources = [], []
             for kind, start, stop in parts:
                 if kind == "quoted":
                     held.append((start, stop))
@@ -118,16 +123,19 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
                         regions.append((start, stop))
                     continue
                 names = text[start:stop].strip("+").split("+")
-                if kind == "plain" and not all(name in literals for name in names):
+                if kind == "plain" and not all(name in latest for name in names):
                     held.append((start, stop))
-                for name in names:
-                    held += literals.get(name, [])
-            held = held[:16]
-            literals[match["name"]] = held
-            how = sensitivity(match["name"])
-            if how:
-                for span in held:
-                    best[span] = max(best.get(span, 0.0), how * randomness(text[slice(*span)]))
+                sources += [latest[name] for name in names if name in latest]
+            latest[match["name"]] = len(reached)
+            reached.append(sensitivity(match["name"]))
+            literals.append(held)
+            taken.append(sources)
+        for i in reversed(range(len(reached))):
+            if reached[i]:
+                for source in taken[i]:
+                    reached[source] = max(reached[source], reached[i])
+                for start, stop in literals[i]:
+                    best[start, stop] = reached[i] * randomness(text[start:stop])
     return [(start, end, score) for (start, end), score in best.items() if score >= LEAST_SCORE]
 
 
