@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import prose
@@ -69,6 +70,15 @@ def test_one_row_of_each_group_stays(documents):
     assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect()) == [(False, 1), (False, 2), (False, 5), (True, None)]
 
 
+def test_sets_that_share_inside_a_batch_are_spread_over_buckets():
+    texts = [prose(k // 2, 100) + f" end{k}" for k in range(400)]
+    sent = list(jaccard_join._sample(5, 75, 16)(iter([pa.record_batch({"text": texts})])))
+    known = [len(k.as_py()) for batch in sent for k in batch.column("known")]
+    assert len(known) == 16 and max(known) < sum(known) / 4
+    counts = [jaccard_join._count_shared(pa.Table.from_batches([batch.slice(i, 1)])) for batch in sent for i in range(batch.num_rows)]
+    assert sum(len(c) for c in counts) == 400
+
+
 def test_empty_table(documents):
     assert jaccard_join.near_duplicates(documents([])).collect() == []
     assert jaccard_join.without_near_duplicates(documents([])).collect() == []

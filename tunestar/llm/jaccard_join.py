@@ -82,7 +82,7 @@ def _describe(width: int):
 
 def _sample(width: int, percent: int, buckets: int):
     """Per batch and bucket: sampled shingles with their sets, and the sets that
-    share one inside the batch already (`known`)."""
+    share some inside the batch already, with how many (`known`)."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in slices(batches, "text"):
@@ -101,7 +101,11 @@ def _sample(width: int, percent: int, buckets: int):
             head = np.append(True, token[1:] != token[:-1])
             shared = ~head
             shared[:-1] |= ~head[1:]
-            known = node[shared]
+            # Counts are summed by part in the end, so any bucket will do for them.
+            part, count = np.unique(part_of(node[shared]), return_counts=True)
+            known_bucket = ((part >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(known_bucket, kind="stable")
+            known, known_bucket = (part << np.uint64(32) | count.astype(np.uint64))[order], known_bucket[order]
             # One set stands for all that share a shingle here; the low bit of
             # its number says that it has been counted.
             mark = part_of(node[head]) | shared[head].astype(np.uint64)
@@ -110,15 +114,15 @@ def _sample(width: int, percent: int, buckets: int):
             order = np.argsort(bucket, kind="stable")
             token, mark, bucket = token[order], mark[order], bucket[order]
             packed = (token >> np.uint64(32) << np.uint64(32)) | mark
-            cut = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-            ends = np.append(cut, len(bucket))
-            offset = (ends * 8).astype(np.int32)
+            used = np.union1d(bucket, known_bucket)
+
+            def binaries(values: np.ndarray, held: np.ndarray) -> pa.Array:
+                ends = np.append(np.searchsorted(held, used), len(held))
+                offset = (ends * values.itemsize).astype(np.int32)
+                return pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offset), pa.py_buffer(values.tobytes())])
+
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(bucket[cut].astype(np.int32)),
-                    pa.Array.from_buffers(pa.binary(), len(cut), [None, pa.py_buffer(offset), pa.py_buffer(packed.tobytes())]),
-                    pa.array([part_of(known).astype(np.uint32).tobytes()] + [b""] * (len(cut) - 1), pa.binary()),
-                ],
+                [pa.array(used.astype(np.int32)), binaries(packed, bucket), binaries(known, known_bucket)],
                 names=["bucket", "packed", "known"],
             )
 
@@ -136,8 +140,10 @@ def _count_shared(table: pa.Table) -> pa.Table:
     shared = ~head
     shared[:-1] |= ~head[1:]
     new = mark[shared & (mark & np.uint64(1) == 0)].astype(np.uint32)
-    known = np.frombuffer(b"".join(table.column("known").to_pylist()), np.uint32)
-    part, count = np.unique(np.concatenate([new, known]), return_counts=True)
+    new, times = np.unique(new, return_counts=True)
+    known = np.frombuffer(b"".join(table.column("known").to_pylist()), np.uint64)
+    part, at = np.unique(np.concatenate([new, (known >> np.uint64(32)).astype(np.uint32)]), return_inverse=True)
+    count = np.bincount(at, np.concatenate([times, known & np.uint64(0xFFFFFFFF)]), len(part))
     return pa.table({"part": part.astype(np.int64), "shared": count.astype(np.int64)})
 
 
