@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import prose
@@ -40,6 +41,26 @@ def test_every_repeated_window_is_removed(documents, width):
     assert sorted(map(tuple, result.collect())) == expected(texts(), width)
 
 
+def test_frequent_names_are_divided(spark, documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 20)
+    result = substring_dedup.remove_repeats(documents(texts()), 8)
+    assert sorted(map(tuple, result.collect())) == expected(texts(), 8)
+
+    # One word in eight is the same, so it names many windows.
+    random.seed(7)
+    rows = [(k, " ".join(random.choice([f"w{random.random()}"] * 7 + ["the"]) for _ in range(400))) for k in range(50)]
+    docs = spark.createDataFrame(rows, "key long, text string")
+
+    def largest(most):
+        runs = substring_dedup._runs(35, 64, *substring_dedup.frequent_names(docs, 35, most, 1))
+        sent = runs(iter([pa.record_batch({"key": [k for k, _ in rows], "text": [t for _, t in rows]})]))
+        return max(len(w.as_py()) // 4 for batch in sent for w in batch.column("windows"))
+
+    whole = largest(1 << 40)
+    assert largest(whole // 8) < whole / 2
+
+
 def test_equal_windows_have_equal_names():
     rng = np.random.default_rng(1)
     passage = rng.integers(0, 50, 400).astype(np.uint64)

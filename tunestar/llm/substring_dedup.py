@@ -16,6 +16,10 @@ hash of all their words.
 Neighbouring windows share a name and travel as one run.  Runs that only repeat
 windows of the same batch stay behind, so a passage held by a large part of the
 corpus sends one run per batch.
+
+A name can be a single frequent word.  Names that a sample of the texts shows to
+be shared by many windows are divided by the windows' own hashes; equal windows
+still meet.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from tunestar.llm.hashed_text import STEP, mix, slices, window_hashes, word_hash
 ROUNDS = 2
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 FAR = 1 << 40
+SAMPLED = 64  # one text in so many is read to find frequent names
+MOST_WINDOWS = 4 << 20  # of one name in one task
 
 RUNS = (
     "bucket int, names binary, sizes binary, docs binary, starts binary, windows binary, "
@@ -121,7 +127,41 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, representative
 
 
-def _runs(width: int, buckets: int):
+def divided(names: np.ndarray, windows: np.ndarray, frequent: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The names, with each of the `frequent` ones (sorted) cut into its number of
+    `pieces` by the windows' hashes."""
+    if not len(frequent):
+        return names
+    at = np.minimum(np.searchsorted(frequent, names), len(frequent) - 1)
+    return np.where(frequent[at] == names, mix(names + (windows % pieces[at] + np.uint64(1)) * STEP), names)
+
+
+def _count_names(width: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in slices(batches, "text"):
+            words, begins = word_hashes(data, offsets)
+            row = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
+            windows = window_hashes(words, width)
+            if not len(windows):
+                continue
+            real = row[: len(windows)] == row[width - 1 :]
+            _, first = np.unique(windows[real], return_index=True)
+            names, n = np.unique(window_names(words, row, windows, width)[real][first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
+
+    return count
+
+
+def frequent_names(docs: DataFrame, width: int, most: int, sampled: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names that more than `most` windows have, judged by one text in `sampled`,
+    and into how many pieces to divide each."""
+    sample = docs.where(F.pmod("key", F.lit(sampled)) == 0).select("text")
+    counts = sample.mapInArrow(_count_names(width), "name long, n long").groupBy("name").agg((F.sum("n") * sampled).alias("n"))
+    found = sorted((r.name % (1 << 64), 2 * r.n // most) for r in counts.where(F.col("n") > most).collect())
+    return np.array([name for name, _ in found], np.uint64), np.array([n for _, n in found], np.uint64)
+
+
+def _runs(width: int, buckets: int, frequent: np.ndarray, pieces: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
             ids = rows.column("key").to_numpy(zero_copy_only=False)
@@ -130,7 +170,7 @@ def _runs(width: int, buckets: int):
             windows = window_hashes(words, width)
             if not len(windows):
                 continue
-            names = window_names(words, row, windows, width)
+            names = divided(window_names(words, row, windows, width), windows, frequent, pieces)
             real = np.flatnonzero(row[: len(windows)] == row[width - 1 :])
             if not len(real):
                 continue
@@ -209,9 +249,10 @@ def repeated_stretches(docs: DataFrame, width: int, buckets: int | None = None)
     `docs` has key (a long that identifies a text) and text."""
     if buckets is None:
         buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent, pieces = frequent_names(docs, width, MOST_WINDOWS, SAMPLED)
     return (
         docs.select("key", "text")
-        .mapInArrow(_runs(width, buckets), RUNS)
+        .mapInArrow(_runs(width, buckets, frequent, pieces), RUNS)
         .groupBy("bucket")
         .applyInArrow(_verify, "key long, first long, last long")
     )
