@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import (
+    conversation_repair,
     decontaminate,
     jaccard_join,
     license_scan,
+    merge_replay,
     packing,
     quality_classifier,
     quality_rules,
@@ -112,3 +114,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", quality_classifier.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as fingerprints."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = merge_replay.encode(read_dataset(spark, data_dir, "documents"), vocabulary)
+    return merge_replay.decode(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of every conversation in a table of turns."""
+    repair = conversation_repair.repair(conversations)
+    prints = conversation_repair.fingerprints(repair.turns).withColumnRenamed("sha256", "repaired_sha256")
+    empty = F.sha2(F.lit("").cast("binary"), 256)
+    return repair.report.join(prints, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", empty))
