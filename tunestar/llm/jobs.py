@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunestar.llm import (
     conversation_repair,
     decontaminate,
+    hard_negatives,
     jaccard_join,
     license_scan,
     merge_replay,
@@ -134,3 +135,8 @@ def repaired_conversations(conversations: DataFrame) -> DataFrame:
     prints = conversation_repair.fingerprints(repair.turns).withColumnRenamed("sha256", "repaired_sha256")
     empty = F.sha2(F.lit("").cast("binary"), 256)
     return repair.report.join(prints, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", empty))
+
+
+def hard_negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    """Near misses for every fiftieth vector and each of its five nearest vectors of the same label."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
