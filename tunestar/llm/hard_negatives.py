@@ -264,7 +264,8 @@ def search(anchors: DataFrame, packs: DataFrame, index: Index, k: int, same: boo
     reached = anchors.select("anchor", "label", "vector", "windows").mapInArrow(
         reach, "leaf long, anchors array<long>, anchor_labels array<long>, anchor_vectors binary, windows array<binary>"
     )
-    found = reached.join(packs, "leaf").mapInArrow(compare, "anchor long, window long, vec_id long, score long")
+    # Packs take far more memory than their files suggest, so neither side is broadcast.
+    found = reached.join(packs.hint("merge"), "leaf").mapInArrow(compare, "anchor long, window long, vec_id long, score long")
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
