@@ -173,8 +173,8 @@ def test_a_half_written_snapshot_is_not_the_table(spark, scratch_dir):
     table = merge.LatestUsersTable(spark, os.path.join(scratch_dir, "half-written-users"))
     table.merge(events, version=0)
     whole = spark_rows(table.read())
-    table.read().limit(1).write.parquet(f"{table.path}/v=1/attempt=0")
-    os.remove(f"{table.path}/v=1/attempt=0/_SUCCESS")
+    table.read().limit(1).write.parquet(f"{table.tables.root}/level_1/stopped")
+    os.remove(f"{table.tables.root}/level_1/stopped/_SUCCESS")
     assert_same_bag(spark_rows(table.read()), whole, "before the retry")
     table.merge(events, version=1)
     assert_same_bag(spark_rows(table.read()), whole, "after the retry")

@@ -32,9 +32,11 @@ from tunestar.schema import (
 from tunestar.session import ensure_checkpoint_dir, materialize, new_database_name, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
-from tunestar.warehouse import Warehouse, etl, layout, merge
+from tunestar.warehouse import Warehouse, erasure, etl, keyed, layout, merge, track_ids
 from tunestar.streaming import log_streams as streams
 from tunestar.warehouse.incremental import IncrementalLogLoader
+from tunestar.warehouse.publish import SCHEMAS
+from tunestar.warehouse.versions import VersionedTables
 
 
 def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -270,6 +272,31 @@ def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh
 
 
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who cancelled erased from a stored warehouse; each table's rows before and after."""
+    tables = VersionedTables(spark, new_workspace(spark, "warehouse"), SCHEMAS)
+    change = tables.change()
+    events, songs = _staging(spark, data_dir)
+    change.append(STAGING_EVENTS.name, events)
+    change.append(STAGING_SONGS.name, songs)
+    for name, rows in S.build_star(events, songs).items():
+        change.append(name, rows)
+    change.commit()
+    return erasure.erase_cancelled_users(tables)
+
+
+def build_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star with one row per declared key; rows kept, merged and set aside per table."""
+    events, songs = _staging(spark, data_dir)
+    return keyed.build_keyed_star(_fresh_warehouse(spark, "keyed"), events, songs, new_workspace(spark, "quarantine"))
+
+
+def backfill_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listening log written with track ids learned from the newer player's log; one row per played text."""
+    known = materialize(track_ids.learn_track_ids(track_ids.player_events(T.read_dataset(spark, data_dir, "nested_log_lines"))))
+    return track_ids.backfill_track_ids(_events(spark, data_dir), known, new_workspace(spark, "events-with-track-ids"))
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports, in order, over the stored warehouse."""
     return etl.run_reports(_stored_star(spark, data_dir))

@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _file_path() -> F.Column:
+    """The file a row comes from, which Spark gives in URL form."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
 def _whole_files(spark: SparkSession, prefix: str, glob: str | None) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(prefix, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+    return reader.text(prefix, wholetext=True).select(_file_path(), F.col("value"))
 
 
 def relative_path(file_path: F.Column, prefix: str) -> F.Column:
@@ -36,8 +41,15 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
-def read_log_files(spark: SparkSession, prefix: str, glob: str | None = "*.json") -> DataFrame:
-    """(path, line_no, line) for every line of every log file below `prefix`.
+def list_files(spark: SparkSession, prefix: str, glob: str = "*.json") -> DataFrame:
+    """(path, file) for every file below `prefix`, from the storage's listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(prefix)
+    return files.select(relative_path(F.col("path"), prefix).alias("path"), F.col("path").alias("file"))
+
+
+def read_log_files(spark: SparkSession, prefix: str, glob: str | None = "*.json", files: list[str] | None = None) -> DataFrame:
+    """(path, line_no, line) for every line of every log file below `prefix`, or of
+    those of them that `files` names.
 
     Lines end with '\\n'; a '\\r' before it is removed.  A block of a file is read
     in order by one task, so a line's number follows from its place in the block
@@ -46,8 +58,8 @@ def read_log_files(spark: SparkSession, prefix: str, glob: str | None = "*.json"
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    block = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")]
-    lines = reader.text(prefix).select(*block, "value", F.monotonically_increasing_id().alias("id"))
+    block = [_file_path(), F.col("_metadata.file_block_start").alias("block")]
+    lines = reader.text(files or prefix).select(*block, "value", F.monotonically_increasing_id().alias("id"))
     before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("file_path", "block")

@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tunestar.schema import STAGING_EVENTS
 from tunestar.session import materialize
 from tunestar.sources import json_load as J
+from tunestar.sources.raw_files import list_files, read_log_files
 
 _LEDGER_SCHEMA = "path string, load_run string, rows_loaded bigint, rows_rejected bigint"
 
@@ -62,8 +63,12 @@ class IncrementalLogLoader:
         """Load every path of `lines` not loaded before; returns the number of
         paths this run committed."""
         run_id = uuid.uuid4().hex
-        new_paths = lines.select("path").distinct().join(self.ledger().select("path"), "path", "left_anti")
-        batch = lines.join(new_paths, "path", "left_semi")
+        new_paths = materialize(lines.select("path").distinct().join(self.ledger().select("path"), "path", "left_anti"))
+        first, last = new_paths.agg(F.min("path"), F.max("path")).first()
+        if first is None:
+            return 0
+        # The bounds reach the scan, which skips the parts that hold older files only.
+        batch = lines.where(F.col("path").between(first, last)).join(new_paths, "path", "left_semi")
         classified = J.classify_log_lines(batch)
         staging = f"{self.state_dir}/staging"
         quarantine = f"{self.state_dir}/quarantine"
@@ -101,6 +106,12 @@ class IncrementalLogLoader:
             entries.coalesce(1).write.mode("append").parquet(self._ledger_path)
         return n
 
+    def run_landed(self, prefix: str, glob: str = "*.json") -> int:
+        """Load the log files below `prefix` that are new; only those are opened."""
+        new = list_files(self.spark, prefix, glob).join(self.ledger(), "path", "left_anti")
+        files = [r.file for r in new.select("file").collect()]
+        return self.run(read_log_files(self.spark, prefix, glob, files)) if files else 0
+
     def loaded_files(self) -> DataFrame:
         """One row per loaded path: rows appended and rows rejected."""
         return self.ledger().select("path", "rows_loaded", "rows_rejected")
