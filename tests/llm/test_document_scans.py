@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.conftest import prose
 from tests.llm.test_decontaminate import words as plain_words
 from tunestar.llm import license_scan, quality_rules, secret_scan
@@ -71,7 +75,37 @@ def test_quality_measures_and_verdict(documents):
     assert quality_rules.quality_report(documents([])).collect() == []
 
 
+def test_long_texts_are_counted_exactly(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: i.cast("string"))
+    assert spark.range(1).select(quality_rules.repeated_words(F.concat(words, F.array(F.lit("1"), F.lit("2"), F.lit("3"))))).first()[0] == 6
+
+
 # All credentials below are made up for the tests.
+def test_secret_forms_are_those_of_the_plain_patterns():
+    forms = {
+        "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"AKIA[A-Z0-9]+",
+        "hex": r"[0-9a-f]+",
+    }
+    least = {"assign": lambda m: len(m[2]) >= 12, "access": lambda m: len(m[0]) >= 18, "hex": lambda m: len(m[0]) >= 16}
+    rng = random.Random(6)
+    parts = ["password", "PassWd", "secret", "toKen", "api_key", "APIKEY", "AKIA", '"', "'", " ", ":", "=", "0123456789abcdef", "ABCDEFGH12", "é", "x-/", "\n"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        wanted = sorted((m.start(), list(forms).index(k), m.end()) for k, form in forms.items() for m in re.finditer(form, text) if least[k](m))
+        found = [(a, secret_scan.KINDS.index(k), b) for k, a, b in secret_scan.find_secrets(text) if k != "literal"]
+        assert found == wanted, text
+
+
+def test_names_of_any_length_and_long_texts():
+    name = "pwd_" + "of_the_service_" * 20
+    code = f'{name} = "Qz81mKw20pLd"\n'
+    assert [code[a:b] for _, a, b in secret_scan.find_secrets(code)] == ["Qz81mKw20pLd"]
+    start = time.perf_counter()
+    assert len(secret_scan.find_secrets(code + "x" * 300_000 + "".join(f'\npwd{i} = "Qz81mKw{i}pLd" 0123456789abcdef' for i in range(9000)))) == 18001
+    assert time.perf_counter() - start < 5
+
+
 def test_secret_forms():
     text = 'é password = "abcdefghijkl" Token: short, api_key=ABCDEFGHIJKLMNOP AKIAABCDEFGHIJKLMN AKIA123 0123456789abcdef 0123'
     found = [(kind, text[a:b]) for kind, a, b in secret_scan.find_secrets(text) if kind != "literal"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tunestar.llm import site_style
@@ -21,6 +23,8 @@ PAGES = {
     "<body class='has-sidebar'><article class='post category-cookies'>x</article><nav>n</nav></body>": "x",
     "<div class='page share'><main>x</main></div>": "x",
     "<aside><article>teaser</article></aside><div>text</div>": "teaser text",
+    "<p class=it's>One isn't lost</p><p>Two": "One isn't lost Two",
+    "<article>a <a class='advert banner'>BUY <b>NOW</b></a><b class=share>b</b> c</article>": "a b c",
     "<title>t</title><style>p{}</style><p>1 < 2": "1 < 2",
 }
 
@@ -30,6 +34,12 @@ def test_page_text(html):
     assert site_style.main_text(html, set()) == PAGES[html]
 
 
+def test_broken_pages_take_linear_time():
+    start = time.perf_counter()
+    assert len(site_style.main_text("<a " * 350_000, set())) > 1_000_000
+    assert time.perf_counter() - start < 3
+
+
 def page(site: str, i: int) -> str:
     return f"<div class=top><p>Welcome to {site}</p></div><div class=story><p>Story {i} of {site}</p><p>more {i * 7}</p></div>"
 

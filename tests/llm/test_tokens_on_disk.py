@@ -17,14 +17,13 @@ from tunestar.llm.tokens import Encoder
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no folder with the tokenizer")
 
-TEXTS = [None, "", "a", " a  b\n c \n d  ", "a\n \nb", "x  ", "\n ", "it's 12 3a\t b", "é 　 ü <|endoftext|>", "x" * 20000, *(prose(k, 7 * k) for k in range(1, 60)), prose(99, 3000)]
+TEXTS = [None, "", "a", " a  b\n c \n d  ", "a\n \nb", "x  ", "\n ", "it's 12 3a\t b", "é 　 ü <|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n", "x" * 20000, *(prose(k, 7 * k) for k in range(1, 60)), prose(99, 3000)]
 
 
 @pytest.fixture(scope="module")
 def ids():
     """The ids by the `tokenizers` library itself, each text's with 0 after them."""
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in TEXTS]
 
 

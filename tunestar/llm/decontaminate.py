@@ -15,17 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tunestar.llm.stored import stored
+from tunestar.llm.stored import small_or_shuffled, stored
 from tunestar.llm.words import plain_words
 
-BROADCAST_ROWS = 1_000_000  # vocabularies above this are joined by shuffling
-
-
-def small_or_shuffled(df: DataFrame) -> DataFrame:
-    """`df` (one short row per word) marked for broadcast if a count proves it small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def phrases(items: DataFrame, width: int) -> DataFrame:
     """phrase_id, words, items: distinct phrases, with the ids of the items that hold each."""
     words = items.select(F.col("item_id").cast("string").alias("item_id"), plain_words(F.col("text")).alias("words"))
@@ -149,5 +141,5 @@ def without_contaminated(docs: DataFrame, items: DataFrame, width: int = 13) ->
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), plain_words(F.col("text")).alias("words"))
     hits = covered_words(search(keyed, phrases(items, width), width))
     sizes = keyed.select("key", F.size("words").alias("n_words")).join(hits, "key")
-    bad = sizes.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct()
+    bad = small_or_shuffled(stored(sizes.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct(), "contaminated"))
     return docs.join(bad, F.xxhash64(docs.doc_id, docs.text) == bad.key, "left_anti")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.components import connected_components
 from tunestar.llm.hashed_text import STEP, mix, slices, window_hashes, word_hashes
-from tunestar.llm.stored import stored
+from tunestar.llm.stored import small_or_shuffled, stored
 from tunestar.llm.words import fresh_name
 
 SAMPLE = 15
@@ -342,8 +342,13 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75)
     themselves only copies are removed.
     """
     groups = stored(near_duplicates(docs, width, percent), "near-duplicates")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = stored(groups.groupBy("doc_id").agg(stays.alias("stays"), F.count(F.lit(1)).alias("rows")), "chosen-documents")
+    # Texts only move where there are too many ids to send to every task.
+    gone = small_or_shuffled(ids.where("not stays").select(F.col("doc_id").alias("gone")))
+    remaining = docs.join(gone, docs.doc_id.eqNullSafe(gone.gone), "left_anti")
+    if ids.where("stays and rows > 1").isEmpty():
+        return remaining
     copy = fresh_name(docs, "copy")
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    remaining = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept), "left_semi")
     return remaining.withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1).drop(copy)

@@ -56,23 +56,19 @@ def repeated_words(words: Column, width: int = 3) -> Column:
     """Words inside a `width`-word window whose words occur as a window twice or
     more in the document, the first occurrence included.
 
-    Each window becomes one number: its hash, with the low bits replaced by the
-    window's position.  In sorted order equal windows are then neighbours that
-    differ in the low bits only.  Overlapping windows count each word once.
+    Each window becomes its hash and its position.  In sorted order equal windows
+    are then neighbours.  Overlapping windows count each word once.
     """
 
-    def covered(w: Column, low: Column) -> Column:
-        """`low`: the smallest power of two above the number of words."""
-
+    def covered(w: Column) -> Column:
         def keyed(word: Column, i: Column) -> Column:
-            window = F.xxhash64(word, *[F.get(w, i + k) for k in range(1, width)])
-            return F.shiftrightunsigned(window, 1).bitwiseAND(-low).bitwiseOR(i)
+            return F.struct(F.xxhash64(word, *[F.get(w, i + k) for k in range(1, width)]).alias("hash"), i.alias("at"))
 
         def repeated(keys: Column) -> Column:
             def shared(x: Column, i: Column) -> Column:
-                return (x.bitwiseXOR(F.get(keys, i + 1)) < low) | (x.bitwiseXOR(F.get(keys, i - 1)) < low)
+                return (x["hash"] == F.get(keys, i + 1)["hash"]) | (x["hash"] == F.get(keys, i - 1)["hash"])
 
-            return F.sort_array(F.transform(F.filter(keys, shared), lambda x: x.bitwiseAND(low - 1)))
+            return F.sort_array(F.transform(F.filter(keys, shared), lambda x: x["at"]))
 
         def count(starts: Column) -> Column:
             steps = F.transform(starts, lambda p, i: F.least(F.lit(width), F.get(starts, i + 1) - p))
@@ -81,8 +77,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
         windows = F.slice(F.transform(w, keyed), 1, F.greatest(F.size(w) - (width - 1), F.lit(0)))
         return let(F.sort_array(windows), lambda keys: let(repeated(keys), count))
 
-    low = F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long")
-    return let(words, lambda w: let(low, lambda m: covered(w, m)))
+    return let(words, covered)
 
 
 def measures(text: Column, words: Column) -> dict[str, Column]:

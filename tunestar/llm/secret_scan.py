@@ -41,7 +41,7 @@ SENSITIVE = {
 HINT = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 
 # A name and its operator; values are read from there, part by part.
-ASSIGNMENT = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?=[^\s{[;,)}\]])""", re.ASCII)
+ASSIGNMENT = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?=[^\s{[;,)}\]])""", re.ASCII)
 # Quoted texts end at their closing quote, other parts at blanks and at the
 # characters that end a value.  Apostrophes and lone quotes are skipped.
 VALUE_PART = re.compile(
@@ -149,10 +149,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if hinted:
-        forms = list(found)
+        # In order of their starts, a span lies in an earlier one if that reaches its end.
+        forms = sorted(((start, end) for _, start, end in found), reverse=True)
         reached = 0
         for a, b, _ in sorted(assigned_literals(text), key=lambda found: (found[0], -found[1])):
-            if b > reached and not any(start <= a and b <= end for _, start, end in forms):
+            while forms and forms[-1][0] <= a:
+                reached = max(reached, forms.pop()[1])
+            if b > reached:
                 found.append(("literal", a, b))
             reached = max(reached, b)
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))

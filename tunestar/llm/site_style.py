@@ -38,7 +38,7 @@ BESIDE = 0.125  # weight of an element whose tag or class says that it stands be
 PRESENTATION = 0.1  # weight of an element's looks; the rest is its text's
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
@@ -55,11 +55,12 @@ INLINE = frozenset(
 NOT_TEXT = frozenset("script style textarea title head noscript template svg math iframe object canvas audio video".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 PAGE = frozenset("html body main article".split())
-# Words in classes, ids and roles of parts around an article.
-AROUND = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
-    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in classes, ids and roles of adverts, and of all parts around an article.
+ADVERT = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+AROUND = ADVERT | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter notice popup "
+    "related search share sharing sidebar social subscribe toolbar widget".split()
 )
 # Elements that end an open element of the kinds listed, and where that stops.
 ENDS = {
@@ -90,6 +91,15 @@ class Block:
     around: tuple[Element, ...]  # outermost first
 
 
+def _names(attributes: str) -> str:
+    return re.sub(r"[0-9]+", "", " ".join("".join(n) for n in NAMES.findall(attributes)))
+
+
+def _words(attributes: str) -> list[str]:
+    """The words of an element's classes, id and role."""
+    return [w.lower() for w in WORD.findall(_names(attributes))] if attributes else []
+
+
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
     """The visible text blocks of a page, and all elements of the tree.  Missing end tags are supplied as browsers do."""
     root = Element("", "", False, False, False)
@@ -115,7 +125,9 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
             pending.append(html[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
-        if tag in INLINE or not tag:
+        # An inline element is part of its line, unless it is an advert.
+        inline = tag in INLINE
+        if not tag or inline and not (stack[-1].tag == tag if match[1] else ADVERT.intersection(_words(match[3]))):
             continue
         if match[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -129,16 +141,17 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
             continue
         ends = ENDS.get(tag, {"p"})
         for i in range(len(stack) - 1, 0, -1):
+            if inline:
+                break
             if stack[i].tag in ends:
                 close(i)
                 break
             if stack[i].tag in HOLDS and tag not in ("tr", "td", "th") or stack[i].tag == "table":
                 break
         up = stack[-1]
-        names = " ".join("".join(n) for n in NAMES.findall(match[3])) if match[3] else ""
+        names = _names(match[3])
         article = up.article or tag in ("article", "main")
-        names = re.sub(r"[0-9]+", "", names)
-        named = tag in ASIDE or (tag == "header" and not article) or any(w.lower() in AROUND for w in WORD.findall(names))
+        named = tag in ASIDE or (tag == "header" and not article) or bool(AROUND.intersection(_words(match[3])))
         dropped = up.dropped or tag in NOT_TEXT or bool(HIDDEN.search(match[3]))
         up.looks.append(tag)
         if tag in PAGE:

@@ -11,31 +11,32 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def merge_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level BPE file as bytes.  The file writes bytes
-    that don't print as the characters from U+0100 on."""
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The vocabulary of a byte-level BPE file as bytes, and its added tokens.  The
+    file writes bytes that don't print as the characters from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+    return {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}, added
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE file of the `tokenizers` library.
 
     `tiktoken` does the work: with the same vocabulary it gives the same ids in
-    a fraction of the time.  Strings of special tokens are ordinary text.
+    a fraction of the time.  As there, an added token's string in a text is that token.
     """
 
     def __init__(self, path: str):
-        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=merge_ranks(path), special_tokens={})
+        ranks, added = read_vocabulary(path)
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        return [self.encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in texts]
+        return [self.encoding.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts]
 
 
 @cache
