@@ -222,10 +222,11 @@ def search(anchors: DataFrame, packs: DataFrame, index: Index, k: int, same: boo
             windows = [np.array([[w["low"], w["high"]] for w in row]).reshape(-1, 2) for row in batch.column("windows").to_pylist()]
             lowest, highest = np.full(len(labels), np.inf), np.full(len(labels), -np.inf)
             for i, window in enumerate(windows):
-                for low, high in window:
+                for n, (low, high) in enumerate(window):
                     known = scores[i][(scores[i] >= low) & (scores[i] <= high)]
                     if len(known) >= k:
-                        low = np.partition(known, -k)[-k]
+                        # The sample's rows are rows too, so nothing lower can be among the best.
+                        window[n, 0] = low = np.partition(known, -k)[-k]
                     lowest[i], highest[i] = min(lowest[i], low), max(highest[i], high)
             total = (vectors**2).sum(1) + index.square
             outer, inner = (np.sqrt(np.maximum(total - 2 * s, 0)) for s in (lowest, highest))
