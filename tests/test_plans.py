@@ -51,8 +51,9 @@ def test_ordered_scans_partition_by_time_slice(spark, name):
     for line in lines:
         partition = line.split("], [")[-2]
         # Windows over rows are keyed by the slice; windows over one row per
-        # (key, slice) may be keyed by the user alone; none is unkeyed.
+        # (key, slice), or over the few session parts of each, may be keyed by the
+        # user alone; none is unkeyed.
         assert partition.strip(), "a window without partition columns"
         order = line.split("], [")[-1]
-        if order.split(" ")[0].split("#")[0] != "_slice":
+        if order.split(" ")[0].split("#")[0] not in ("_slice", "session_start"):
             assert "_slice" in partition, line
