@@ -16,7 +16,7 @@ from tunestar.ml import churn, recommend, segments
 from tunestar.operators import graph
 from tunestar.operators import star as S
 from tunestar.operators.constraints import enforce_not_null
-from tunestar.plans import activity, approx, audits, catalogue, charts, logfiles, reports, songplays
+from tunestar.plans import activity, approx, audits, catalogue, charts, engagement, logfiles, reports, songplays
 from tunestar.schema import (
     DM_ARTISTS,
     DM_SONGS,
@@ -297,6 +297,15 @@ def backfill_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_ids.backfill_track_ids(_events(spark, data_dir), known, new_workspace(spark, "events-with-track-ids"))
 
 
+def build_songplays_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplay fact of the newer player's log, matched by track id, stored."""
+    events = track_ids.player_events(T.read_dataset(spark, data_dir, "nested_log_lines"), full_texts=False)
+    wh = _fresh_warehouse(spark, "build")
+    wh.create_tables([FT_SONGPLAYS])
+    wh.insert(track_ids.songplays_by_track(events, T.song_files(spark, data_dir)), FT_SONGPLAYS.name, id_start=0)
+    return wh.table(FT_SONGPLAYS.name)
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports, in order, over the stored warehouse."""
     return etl.run_reports(_stored_star(spark, data_dir))
@@ -648,6 +657,36 @@ def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_session_stats(_events(spark, data_dir))
 
 
+# --- adverts, discovery and subscriptions ----------------------------------------
+
+
+def advert_load_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts heard per hour of listening at each subscription level."""
+    return engagement.advert_load_by_level(_events(spark, data_dir))
+
+
+def discovery_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's plays that are a listener's first play of the artist."""
+    return engagement.discovery_rate_weekly(_events(spark, data_dir))
+
+
+def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners by month, level, gender and location with all subtotals, stored for dashboards."""
+    path = new_workspace(spark, "listening-cube")
+    engagement.listening_cube(_events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that stream in several sessions at once, and for how long."""
+    return engagement.shared_accounts(_events(spark, data_dir))
+
+
+def time_to_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of free listeners still free after so many days, as a survival estimate."""
+    return engagement.time_to_upgrade(_events(spark, data_dir))
+
+
 # --- charts, skips and load ---------------------------------------------------------
 
 

@@ -103,15 +103,20 @@ def session_length_distribution(events: DataFrame, percents: Sequence[int] = PER
     return sizes.join(lengths, "level").join(plays, ["level", "percent"]).select("level", "percent", "sessions", "length_s", "plays")
 
 
-def peak_concurrent_streams(events: DataFrame) -> DataFrame:
-    """Per date: the most sessions that stream at one moment, and the first such moment."""
+def streaming_spans(events: DataFrame) -> DataFrame:
+    """userId, sessionId, start, end: when each session streams, in spans that don't overlap."""
     end = F.timestamp_add("MICROSECOND", F.round(F.col("length") * 1_000_000).cast("bigint"), F.col("ts"))
     plays = events.where(is_play() & F.col("ts").isNotNull() & (F.col("length") > 0)).select(
         "userId", F.coalesce("sessionId", F.lit(-1)).alias("sessionId"), F.col("ts").alias("start"), end.alias("end")
     )
     earlier = Window.partitionBy("userId", "sessionId").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     # What an earlier play of the session already covers is cut off.
-    new = plays.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where(F.col("start") < F.col("end"))
+    return plays.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where(F.col("start") < F.col("end"))
+
+
+def peak_concurrent_streams(events: DataFrame) -> DataFrame:
+    """Per date: the most sessions that stream at one moment, and the first such moment."""
+    new = streaming_spans(events)
     last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end"))
     midnight = F.explode(F.sequence(F.to_date("start"), F.to_date(last))).alias("day")
     days = new.select("start", "end", midnight).select(

@@ -11,21 +11,38 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators import star as S
 from tunestar.schema import PLAYER_LOG_PATHS, STAGING_EVENTS, ColumnSpec
 from tunestar.sources import json_load as J
 
 TRACK_ID_PATH = "$.track.id"
 
 
-def player_events(lines: DataFrame) -> DataFrame:
+def player_events(lines: DataFrame, full_texts: bool = True) -> DataFrame:
     """Good lines of the newer player's log as staging_events rows with track_id.
-    Texts keep their full length, so that they can be compared."""
-    columns = [replace(c, width=None) for c in STAGING_EVENTS.columns]
+    Texts keep their full length, so that they can be compared, or else that of the table."""
+    columns = [replace(c, width=None) if full_texts else c for c in STAGING_EVENTS.columns]
     spec = replace(STAGING_EVENTS, columns=(*columns, ColumnSpec("track_id", "string")))
     classified = J.classify(lines, spec, "line", (*PLAYER_LOG_PATHS, TRACK_ID_PATH))
     return J.accepted_rows(classified, spec)
 
 
+def songplays_by_track(events: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Distinct fact rows without ids: plays with the songs whose file bears their track id."""
+    songs = J.classify_song_files(song_files).where((F.col("_status") == J.ACCEPTED) & F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
+    by_file = songs.select(F.regexp_extract("path", r"([^/]*)\.json$", 1).alias("track_id"), "song_id", "artist_id").distinct()
+    return S.plays(events).join(by_file, "track_id").select(
+        F.col("ts").alias("start_time"),
+        F.col("userId").alias("user_id"),
+        "level",
+        "song_id",
+        "artist_id",
+        F.col("sessionId").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+    ).distinct()
+
+
 def learn_track_ids(events: DataFrame) -> DataFrame:
     """song, artist, track_id, n_track_ids from plays that have all three.
 
