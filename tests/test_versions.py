@@ -119,7 +119,7 @@ def test_corrected_files_replace_what_they_brought(spark, monkeypatch):
     songs = spark.createDataFrame([(f"s{i}", b) for i, b in enumerate([*CATALOGUE, "{"])], "path string, body string")
     wh.load_catalogue(songs, folder("bad"))
     rng = random.Random(4)
-    held, plays = {}, {}
+    held, plays, ever = {}, {}, {}
     for k in range(7):
         delivery = {}
         for path in rng.sample("abcde", rng.randrange(1, 5)):
@@ -135,6 +135,8 @@ def test_corrected_files_replace_what_they_brought(spark, monkeypatch):
         now = same_star(wh.read, J.load_staging_events(everything), J.load_staging_songs(songs), f"after {k}")
         ids = {row: i for i, row in plays.items()}
         assert all(ids.get(row, i) == i for i, row in now.items())
+        # An id that has gone never comes back for another play.
+        assert all(ever.setdefault(i, row) == row for i, row in now.items())
         plays = now
 
 

@@ -7,6 +7,7 @@ earlier output.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tunestar.ml import churn, recommend, segments
 from tunestar.operators import graph
 from tunestar.operators import star as S
 from tunestar.operators.constraints import enforce_not_null
-from tunestar.plans import activity, approx, audits, catalogue, charts, engagement, logfiles, reports, songplays
+from tunestar.plans import activity, approx, audits, catalogue, charts, engagement, logfiles, reports, sharing, songplays
 from tunestar.schema import (
     DM_ARTISTS,
     DM_SONGS,
@@ -677,6 +678,14 @@ def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def pseudonymise_log(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """A copy of the log for outside analysts, without accounts, names or rare places.  Without
+    a `secret` of your own a random one is used, and the copy cannot be linked with others."""
+    path = new_workspace(spark, "pseudonymous-log")
+    sharing.pseudonymise_log(_events(spark, data_dir), secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that stream in several sessions at once, and for how long."""
     return engagement.shared_accounts(_events(spark, data_dir))

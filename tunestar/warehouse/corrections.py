@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.time import calendar_parts
 from tunestar.operators import star as S
-from tunestar.operators.keys import next_id, with_ordered_id
+from tunestar.operators.keys import with_ordered_id
 from tunestar.plans import audits
 from tunestar.schema import DM_USERS, FT_SONGPLAYS, SPECS
 from tunestar.session import materialize
 from tunestar.sources import json_load as J
-from tunestar.warehouse.publish import SCHEMAS, write_star_table
+from tunestar.warehouse.publish import SCHEMAS, first_new_id, write_star_table
 from tunestar.warehouse.versions import Change, VersionedTables
 
 # What tells the supported rows of each table apart.
@@ -132,7 +132,7 @@ class CorrectableWarehouse:
         if name == "dm_time":
             fresh = fresh.select("start_time", *calendar_parts(F.col("start_time")))
         if name == FT_SONGPLAYS.name:
-            fresh = with_ordered_id(fresh, "songplay_id", next_id(change.base.read(name), "songplay_id"))
+            fresh = with_ordered_id(fresh, "songplay_id", first_new_id(change))
         write_star_table(change, name, fresh, append=True)
         change.append(support, delta)
         if change.base.number % COMPACT_AFTER == COMPACT_AFTER - 1:

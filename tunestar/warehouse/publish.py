@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators import star as S
 from tunestar.operators.constraints import enforce_not_null
-from tunestar.operators.keys import next_id, with_ordered_id
+from tunestar.operators.keys import with_ordered_id
 from tunestar.plans import audits
 from tunestar.schema import ALL_TABLES, SPECS
 from tunestar.session import materialize
@@ -40,13 +40,18 @@ def write_star_table(change: Change, name: str, rows: DataFrame, append: bool =
     (change.append if append else change.replace)(name, checked)
 
 
-def with_kept_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fact rows with the id of the equal stored row, or else one not used before."""
+def first_new_id(change: Change) -> int:
+    """Each version has its own range of songplay ids, so an id is never used again."""
+    return (change.base.number + 1) << 40
+
+
+def with_kept_ids(rows: DataFrame, stored: DataFrame, start: int) -> DataFrame:
+    """Fact rows with the id of the equal stored row, or else a new one from `start` on."""
     rows = materialize(rows)
     same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in S.FACT_COLUMNS]
     kept = rows.alias("n").join(stored.alias("o"), same).select("o.songplay_id", *[f"n.{c}" for c in S.FACT_COLUMNS])
     fresh = rows.alias("n").join(stored.alias("o"), same, "left_anti")
-    return kept.union(with_ordered_id(fresh, "songplay_id", next_id(stored, "songplay_id")))
+    return kept.union(with_ordered_id(fresh, "songplay_id", start))
 
 
 def write_star(change: Change) -> None:
@@ -56,7 +61,7 @@ def write_star(change: Change) -> None:
     write_star_table(change, "dm_songs", S.build_dm_songs(songs))
     write_star_table(change, "dm_artists", S.build_dm_artists(songs))
     write_star_table(change, "dm_time", S.build_dm_time(events))
-    write_star_table(change, "ft_songplays", with_kept_ids(S.songplay_rows(events, songs), change.base.read("ft_songplays")))
+    write_star_table(change, "ft_songplays", with_kept_ids(S.songplay_rows(events, songs), change.base.read("ft_songplays"), first_new_id(change)))
 
 
 class PublishedWarehouse:
