@@ -179,7 +179,8 @@ def write_in_order(
         "shard long, slot long, sequence long, offset long, doc_id long, start long, ids binary",
     )
     (
-        record.repartition(shards, "shard")
+        # One task per shard: a range of slots that all hold the same number of records.
+        record.repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot", "offset")
         .mapInArrow(_records(layout, end_id), "shard long, record binary")
         # The text writer stores the bytes as they are and ends each with a line feed.
