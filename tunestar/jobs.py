@@ -17,7 +17,7 @@ from tunestar.ml import churn, recommend, segments
 from tunestar.operators import graph
 from tunestar.operators import star as S
 from tunestar.operators.constraints import enforce_not_null
-from tunestar.plans import activity, approx, audits, catalogue, charts, engagement, logfiles, reports, sharing, songplays
+from tunestar.plans import activity, approx, audits, catalogue, charts, engagement, log_keys, logfiles, reports, sharing, songplays
 from tunestar.schema import (
     DM_ARTISTS,
     DM_SONGS,
@@ -235,6 +235,13 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return logfiles.late_log_lines(T.log_lines(spark, data_dir))
 
 
+def log_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and value type in both players' raw logs, with the days it was seen."""
+    sources = {"log_lines": T.log_lines(spark, data_dir), "nested_log_lines": T.read_dataset(spark, data_dir, "nested_log_lines")}
+    found = [log_keys.log_key_inventory(lines).select(F.lit(name).alias("source"), "*") for name, lines in sources.items()]
+    return found[0].union(found[1])
+
+
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log file by file into staging; a rerun finds nothing new."""
     loader = IncrementalLogLoader(spark, new_workspace(spark, "incremental-log-load"))

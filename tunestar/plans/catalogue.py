@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.similar_text import compared, similar_texts
 from tunestar.operators.star import is_play
+from tunestar.session import materialize
 
 
 def _count(name: str) -> F.Column:
@@ -61,6 +63,28 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return per_user.groupBy("song", "artist").agg(F.sum("_n").cast("bigint").alias("n_plays"), _count("n_users"))
 
 
+def match_misspelt_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """song, artist, n_plays, song_id, distance: unmatched play texts with the catalogue
+    song that they most likely mean.
+
+    Case and spacing don't count, and a tenth of the characters of each text may
+    differ.  The song with the least distance wins, then the smallest song_id.
+    Artists are matched first, so that songs are only compared within an artist.
+    """
+    plays = unmatched_plays(events, songs).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = materialize(plays.select("song", "artist", "n_plays", compared(F.col("song")).alias("_song"), compared(F.col("artist")).alias("_artist")))
+    known = songs.where(F.col("song_id").isNotNull()).select(compared(F.col("title")).alias("_title"), compared(F.col("artist_name")).alias("_name"), "song_id")
+    known = known.groupBy("_title", "_name").agg(F.min("song_id").alias("song_id"))
+    artists = similar_texts(plays.select("_artist").distinct(), known.select("_name").distinct(), "_artist", "_name")
+    artists = materialize(artists.withColumnRenamed("distance", "_off"))
+    named = plays.join(artists, "_artist")
+    titles = known.join(artists.select("_name").distinct(), "_name", "left_semi").select("_name", "_title")
+    meant = similar_texts(named.select("_name", "_song").distinct(), titles, "_song", "_title", by=["_name"])
+    best = F.min(F.struct((F.col("distance") + F.col("_off")).alias("distance"), "song_id")).alias("_best")
+    found = named.join(meant, ["_name", "_song"]).join(known, ["_name", "_title"])
+    return found.groupBy("song", "artist", "n_plays").agg(best).select("song", "artist", "n_plays", "_best.song_id", "_best.distance")
+
+
 def play_match_rate_daily(events: DataFrame, songs: DataFrame) -> DataFrame:
     plays = events.where(is_play() & F.col("ts").isNotNull())
     keys = catalogue_keys(songs).withColumn("_match", F.lit(1))
