@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from tests.llm.conftest import prose
 from tunestar.llm import decontaminate
@@ -39,13 +40,37 @@ def expected(texts, items, width=13):
     return rows
 
 
+def close_places(texts, items, width=13):
+    """Per text, the places of a phrase's rarest word with its second rarest less than `width` away."""
+    docs = [words(t) for t in texts]
+    held = Counter(w for doc in docs for w in doc)
+    found = [set() for _ in docs]
+    for _, item in items:
+        w = words(item)
+        for k in range(max(len(w) - width + 1, 1)):
+            rarest = sorted(set(w[k : k + width]), key=lambda x: (held[x], x.encode()))[:2]
+            for doc, places in zip(docs, found, strict=True):
+                for at, word in enumerate(doc if rarest else []):
+                    if word == rarest[0] and (len(rarest) == 1 or rarest[1] in doc[max(at - width + 1, 0) : at + width]):
+                        places.add(at)
+    return [len(places) for places in found]
+
+
 def benchmark(spark, rows=ITEMS):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
 def test_overlap_matches_a_plain_search(spark, documents):
-    result = decontaminate.benchmark_overlap(documents(TEXTS), benchmark(spark))
-    assert sorted(map(tuple, result.collect())) == expected(TEXTS, ITEMS)
+    texts = [*TEXTS, "item of a kind, short", "short " + "z " * 12 + "item", prose(1, 30).replace("w1x9 ", "other ")]
+    result = decontaminate.benchmark_overlap(documents(texts), benchmark(spark))
+    near = close_places(texts, ITEMS)
+    assert near[-3:-1] == [1, 0] and near[-1] > 0
+    assert sorted(map(tuple, result.collect())) == [(*row, n) for row, n in zip(expected(texts, ITEMS), near, strict=True)]
+
+
+def test_repeated_rows_get_equal_results(spark, documents):
+    result = decontaminate.benchmark_overlap(documents([TEXTS[3]] * 3, [5, 5, None]), benchmark(spark)).collect()
+    assert len({tuple(r)[1:3] + tuple(r)[4:] for r in result}) == 1 and result[0].n_near > 0
 
 
 def test_contaminated_documents_go(spark, documents):
@@ -58,12 +83,16 @@ def test_contaminated_documents_go(spark, documents):
 def test_empty_tables(spark, documents):
     assert decontaminate.benchmark_overlap(documents([]), benchmark(spark)).collect() == []
     nothing = decontaminate.benchmark_overlap(documents(["some text"]), benchmark(spark, []))
-    assert [tuple(r) for r in nothing.collect()] == [(0, 2, 0, [], False)]
+    assert [tuple(r) for r in nothing.collect()] == [(0, 2, 0, [], False, 0)]
 
 
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "b far a x b x".split()), (2, "a x x x x b".split()), (3, ["a"])], "key long, words array<string>")
     phrases = decontaminate.phrases(benchmark(spark, [(0, "a b")]), 13)
-    assert {(r.key, r.place) for r in decontaminate.near(docs, phrases, 2).collect()} <= {(1, 0), (1, 2), (1, 4)}
-    assert {r.key for r in decontaminate.near(docs, phrases, 2).collect()} == {1}
-    assert {r.key for r in decontaminate.near(docs, phrases, 5).collect()} == {1, 2}
+
+    def near(distance):
+        return {(r.key, r.place) for r in decontaminate.proximity_matches(decontaminate.build_index(docs, phrases, distance)).collect()}
+
+    # Both words have three places; the first in text order counts as the rarer one.
+    assert near(2) == {(1, 2)}
+    assert near(5) == {(1, 2), (2, 0)}

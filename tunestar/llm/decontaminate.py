@@ -6,11 +6,14 @@ word, the documents and places that hold it.  A phrase is searched from its
 rarest words: their position lists, each shifted by the word's place in the
 phrase, are intersected, and what is left is compared with the whole phrase.  So
 the index only needs the lists of each phrase's rarest words, whatever the size
-of the vocabulary.
+of the vocabulary.  The same lists give the proximity matches: places where a
+phrase's two rarest words stand close together, as in a reworded copy.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -50,18 +53,33 @@ def rarest_words(wanted: DataFrame, docs: DataFrame, per_phrase: int) -> DataFra
     return each.join(places, "word", "left").withColumn("rank", rank).where(F.col("rank") <= per_phrase)
 
 
-def search(docs: DataFrame, wanted: DataFrame, width: int, rare: int = 2) -> DataFrame:
-    """key, first, last, items: every place where a phrase stands in a document.
+class Index(NamedTuple):
+    """What a search reads: the phrases, their rarest words by rank, and these words' places."""
+
+    phrases: DataFrame
+    terms: DataFrame
+    places: DataFrame
+
+
+def build_index(docs: DataFrame, wanted: DataFrame, context: int, rare: int = 2) -> Index:
+    """The index of `docs` (key and words) for `wanted`, what `phrases` returns.
 
-    `docs` has key and words; `wanted` is what `phrases` returns.
+    Places know `context` words on both sides: one less than the longest phrase for
+    `exact_matches`, the greatest distance for `proximity_matches`.
     """
     wanted = stored(wanted, "phrases")
     terms = stored(rarest_words(wanted, docs, rare), "rare-words")
-    index = stored(word_places(docs, small_or_shuffled(terms.select("word").distinct()), width - 1), "word-places")
+    places = word_places(docs, small_or_shuffled(terms.select("word").distinct()), context)
+    return Index(wanted, terms, stored(places, "word-places"))
+
+
+def exact_matches(index: Index, rare: int = 2) -> DataFrame:
+    """key, first, last, items: every place where a phrase stands in a document."""
+    wanted, terms, places = index
 
     def shifted(rank: int) -> DataFrame:
         """Where a phrase would start, judged by its word of the given rank."""
-        listed = index.join(terms.where(F.col("rank") == rank), "word")
+        listed = places.join(terms.where(F.col("rank") == rank), "word")
         return listed.withColumn("start", F.col("place") - F.col("offset")).where("start >= 0")
 
     starts = shifted(1).select("phrase_id", "key", "start", "around", (F.col("before") - F.col("offset")).alias("at"))
@@ -82,19 +100,19 @@ def search(docs: DataFrame, wanted: DataFrame, width: int, rare: int = 2) -> Dat
     )
 
 
-def near(docs: DataFrame, wanted: DataFrame, distance: int) -> DataFrame:
-    """key, place, phrase_id: proximity matches, where the two rarest words of a
-    phrase stand within `distance` words of each other, in either order.
+def proximity_matches(index: Index) -> DataFrame:
+    """key, place: where the rarest word of a phrase stands with the phrase's second
+    rarest word among the words that the index keeps around it, on either side.
 
-    A phrase of one distinct word matches wherever the word stands.
+    A phrase of one distinct word matches wherever the word stands.  Each place is
+    returned once, however many phrases match there.
     """
-    wanted = stored(wanted, "phrases")
-    terms = stored(rarest_words(wanted, docs, 2), "rare-words")
-    index = stored(word_places(docs, small_or_shuffled(terms.select("word").distinct()), distance), "word-places")
-    other = terms.where("rank = 2").select("phrase_id", F.col("word").alias("second"))
-    pairs = index.join(terms.where("rank = 1"), "word").join(other, "phrase_id", "left")
-    close = F.col("second").isNull() | F.array_contains("around", F.col("second"))
-    return pairs.where(close).select("key", "place", "phrase_id")
+    second = F.when(F.col("rank") == 2, F.col("word"))
+    pairs = index.terms.groupBy("phrase_id").agg(F.max(F.when(F.col("rank") == 1, F.col("word"))).alias("word"), F.max(second).alias("second"))
+    # One row per word, so that a word of many phrases doesn't multiply its places.
+    partners = pairs.groupBy("word").agg(F.collect_set("second").alias("partners"), F.bool_or(F.col("second").isNull()).alias("alone"))
+    close = index.places.join(partners, "word").where(F.col("alone") | F.arrays_overlap("around", "partners"))
+    return close.select("key", "place").distinct()
 
 
 def covered_words(found: DataFrame) -> DataFrame:
@@ -117,29 +135,34 @@ def contaminated(n_hit: Column, n_words: Column) -> Column:
 def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
     """One row per row of `docs`: doc_id, n_words, n_hit (words inside an
     occurrence of a benchmark phrase), items (the ids of the items found, as
-    sorted text) and contaminated.
+    sorted text), contaminated, and n_near: places where a phrase's two rarest words
+    stand less than `width` words apart, which finds reworded phrases as well but
+    doesn't count as contamination.
 
     Words are plain words, A-Z lower-cased.  NULL and empty texts have no words;
     items without words are never found.  Repeated rows get equal results.
     Other columns are not read.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), plain_words(F.col("text")).alias("words"))
-    hits = covered_words(search(keyed.select("key", "words"), phrases(items, width), width))
+    index = build_index(keyed.select("key", "words"), phrases(items, width), width - 1)
+    hits = covered_words(exact_matches(index))
+    close = proximity_matches(index).groupBy("key").agg(F.count("place").alias("n_near"))
     counted = keyed.select("doc_id", "key", F.size("words").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return counted.join(hits, "key", "left").select(
+    return counted.join(hits.join(close, "key", "full"), "key", "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         contaminated(n_hit, F.col("n_words")).alias("contaminated"),
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
     )
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
     """The rows of `docs`, all columns unchanged, that aren't contaminated."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), plain_words(F.col("text")).alias("words"))
-    hits = covered_words(search(keyed, phrases(items, width), width))
+    hits = covered_words(exact_matches(build_index(keyed, phrases(items, width), width - 1)))
     sizes = keyed.select("key", F.size("words").alias("n_words")).join(hits, "key")
     bad = small_or_shuffled(stored(sizes.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct(), "contaminated"))
     return docs.join(bad, F.xxhash64(docs.doc_id, docs.text) == bad.key, "left_anti")
