@@ -111,7 +111,7 @@ def proximity_matches(index: Index) -> DataFrame:
     pairs = index.terms.groupBy("phrase_id").agg(F.max(F.when(F.col("rank") == 1, F.col("word"))).alias("word"), F.max(second).alias("second"))
     # One row per word, so that a word of many phrases doesn't multiply its places.
     partners = pairs.groupBy("word").agg(F.collect_set("second").alias("partners"), F.bool_or(F.col("second").isNull()).alias("alone"))
-    close = index.places.join(partners, "word").where(F.col("alone") | F.arrays_overlap("around", "partners"))
+    close = index.places.join(small_or_shuffled(stored(partners, "word-partners")), "word").where(F.col("alone") | F.arrays_overlap("around", "partners"))
     return close.select("key", "place").distinct()
 
 
