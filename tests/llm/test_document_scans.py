@@ -41,6 +41,7 @@ def test_license_texts_are_found_by_containment(documents):
     words = notice.split()
     texts = [f"{prose(1, 20)}\n\n{notice}\n\n{prose(2, 9)}", " ".join(words[: len(words) // 2]), " ".join(words[4:]), prose(3, 500)]
     result = sorted(license_scan.scan(documents(texts)).collect())
+    assert [r.labels for r in license_scan.scan(documents([notice, "MIT license"]), templates={}).sort("doc_id").collect()] == ["", "mit"]
     distinct = set(plain_words(notice))
     for row, text in zip(result, texts, strict=True):
         share = max(len(distinct & set(plain_words(block))) / len(distinct) for block in re.split(r"\n\s*\n", text))

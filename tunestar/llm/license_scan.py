@@ -94,7 +94,8 @@ def template_index(docs_words: DataFrame, templates: dict[str, str], threshold:
     """word, label, template, needed: each template's prefix words, with its whole set of
     words and how many of them a block must hold."""
     spark = docs_words.sparkSession
-    sets = spark.createDataFrame(list(templates.items()), "label string, text string").select(
+    rows = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in templates.items()])
+    sets = spark.range(1).select(F.inline(rows.cast("array<struct<label:string,text:string>>"))).select(
         "label", F.array_distinct(plain_words(F.col("text"))).alias("template")
     )
     # The templates are given on the driver, so their words fit into every task.
