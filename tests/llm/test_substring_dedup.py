@@ -55,12 +55,22 @@ def test_frequent_names_are_divided(spark, documents, monkeypatch):
     def largest(most):
         runs = substring_dedup._runs(35, 64, *substring_dedup.frequent_names(docs, 35, most, 1))
         sent = runs(iter([pa.record_batch({"key": [k for k, _ in rows], "text": [t for _, t in rows]})]))
-        return max(len(w.as_py()) // 4 for batch in sent for w in batch.column("windows"))
+        return max(len(w.as_py()) // 8 for batch in sent for w in batch.column("windows"))
 
     whole = largest(1 << 40)
     assert largest(whole // 8) < whole / 2
 
 
+def test_windows_that_share_a_name_are_told_apart():
+    """200,000 different windows in one bucket, half of whose words are the same."""
+    rng = np.random.default_rng(5)
+    words = np.where(rng.random((500, 434)) < 0.5, 0, rng.integers(1, 2000, (500, 434)))
+    rows = pa.record_batch({"key": np.arange(500), "text": [" ".join(f"w{k}" for k in row) for row in words]})
+    none = np.array([], np.uint64)
+    sent = pa.Table.from_batches(list(substring_dedup._runs(35, 1, none, none)(iter([rows]))))
+    assert substring_dedup._verify(sent).num_rows == 0
+
+
 def test_equal_windows_have_equal_names():
     rng = np.random.default_rng(1)
     passage = rng.integers(0, 50, 400).astype(np.uint64)

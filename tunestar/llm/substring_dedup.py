@@ -11,7 +11,7 @@ on the symbols alone, so equal passages are parsed alike except near their ends;
 each symbol carries the span of words its existence depends on.  A window takes
 as its name the smallest symbol that is settled inside the window, so equal
 windows have equal names.  Windows meet by name and are verified there by a
-hash of all their words.
+64-bit hash of all their words, however many share the name.
 
 Neighbouring windows share a name and travel as one run.  Runs that only repeat
 windows of the same batch stay behind, so a passage held by a large part of the
@@ -40,7 +40,7 @@ SAMPLED = 64  # one text in so many is read to find frequent names
 MOST_WINDOWS = 4 << 20  # of one name in one task
 
 RUNS = (
-    "bucket int, names binary, sizes binary, docs binary, starts binary, windows binary, "
+    "bucket int, sizes binary, docs binary, starts binary, windows binary, "
     "known_docs binary, known_firsts binary, known_lasts binary"
 )
 
@@ -205,16 +205,15 @@ def _runs(width: int, buckets: int, frequent: np.ndarray, pieces: np.ndarray):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(bucket[cut].astype(np.int32)),
-                    binaries((names[first] >> np.uint64(32)).astype(np.uint32), cut_runs),
                     binaries(size.astype(np.uint32), cut_runs),
                     binaries(ids[row[first]].astype(np.int64), cut_runs),
                     binaries(start[first].astype(np.uint32), cut_runs),
-                    binaries((windows[inside] >> np.uint64(32)).astype(np.uint32), cut_windows),
+                    binaries(windows[inside], cut_windows),
                     once(ids[row[a]].astype(np.int64)),
                     once(start[a].astype(np.uint32)),
                     once(start[b].astype(np.uint32)),
                 ],
-                names=["bucket", "names", "sizes", "docs", "starts", "windows", "known_docs", "known_firsts", "known_lasts"],
+                names=["bucket", "sizes", "docs", "starts", "windows", "known_docs", "known_firsts", "known_lasts"],
             )
 
     return send
@@ -227,8 +226,7 @@ def _verify(table: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=dtype)
 
     size = numbers("sizes", np.uint32).astype(np.int64)
-    names = np.repeat(numbers("names", np.uint32).astype(np.uint64), size)
-    twice, _ = repeated((names << np.uint64(32)) | numbers("windows", np.uint32))
+    twice, _ = repeated(numbers("windows", np.uint64))
     begin = np.append(0, np.cumsum(size)[:-1]).astype(np.int64)
     head = np.zeros(len(twice), dtype=bool)
     head[begin] = True
