@@ -64,6 +64,13 @@ def test_all_similar_pairs_are_found(spark):
     assert_same_bag(spark_rows(pairs), wanted, "pairs")
 
 
+def test_pieces_of_texts_are_not_broadcast(spark):
+    """They take many times the room of the texts, by which Spark would judge them."""
+    texts = spark.range(100).selectExpr("repeat(string(id), 20) AS a")
+    plan = similar_texts(texts, texts.withColumnRenamed("a", "b"), "a", "b")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelt_plays_find_the_nearest_song(spark):
     songs = spark.createDataFrame(
         [
