@@ -145,6 +145,17 @@ def test_log_ingest_stream(spark, replay):
     assert rejected.count() == J.event_load_errors(lines).count()
 
 
+def test_log_ingest_keeps_no_batch_in_memory(spark, scratch_dir, monkeypatch):
+    kept = []
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    root = os.path.join(scratch_dir, "ingest-memory")
+    lines = streams.line_stream(spark, os.path.join(data_dir("sf0.001"), "log_lines.parque[t]"))
+    streams.ingest_log_stream(lines, f"{root}/staging", f"{root}/quarantine", f"{root}/cp").awaitTermination()
+    assert streams.read_batches(spark, f"{root}/staging", streams.EVENT_SCHEMA).count() > 0
+    assert not kept
+
+
 def test_sessionize_gap_boundary(spark):
     # A gap of exactly 30 minutes continues a session; one second more starts a new one.
     one = spark.createDataFrame([(1, "2019-01-01 00:00:00"), (1, "2019-01-01 00:30:00"), (1, "2019-01-01 01:00:01")], "u int, t string")

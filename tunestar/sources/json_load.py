@@ -25,7 +25,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -189,7 +188,10 @@ def song_load_errors(files: DataFrame) -> DataFrame:
     return rejected_rows(classify_song_files(files), ["path", "body"])
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a classified input for the two writes (staging and quarantine) that
-    read it; lost blocks are recomputed from the deterministic parse."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def parsed_once(classified: DataFrame, texts: Sequence[str], folder: str) -> DataFrame:
+    """Parse now, store the records that aren't blank in the new `folder`, split by
+    status, and read them from there.  Only rejected ones keep the columns `texts`."""
+    status = F.col("_status")
+    kept = classified.where(status != BLANK).select(*[F.when(status == REJECTED, F.col(c)).alias(c) if c in texts else c for c in classified.columns])
+    kept.write.partitionBy("_status").parquet(folder)
+    return classified.sparkSession.read.schema(kept.schema).parquet(folder)

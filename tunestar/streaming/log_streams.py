@@ -28,6 +28,7 @@ from tunestar.functions.time import hour_start, instant_to_ntz, ntz_to_instant
 from tunestar.operators.ordered import gap_sessions, merge_sessions
 from tunestar.operators.star import is_play
 from tunestar.schema import STAGING_EVENTS
+from tunestar.session import new_workspace
 from tunestar.sources import json_load as J
 from tunestar.sources.files import read_batches, write_once
 from tunestar.warehouse.merge import LatestUsersTable
@@ -89,12 +90,10 @@ def ingest_log_stream(lines: DataFrame, staging: str, quarantine: str, checkpoin
     `staging` and rejected lines to `quarantine`, batch by batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = J.persisted(J.classify_log_lines(batch))
-        try:
-            _write_batch(J.accepted_rows(classified, STAGING_EVENTS), f"{staging}/batch={batch_id}")
-            _write_batch(J.rejected_rows(classified, ["path", "line_no", "line"]), f"{quarantine}/batch={batch_id}")
-        finally:
-            classified.unpersist()
+        columns = ["path", "line_no", "line"]
+        classified = J.parsed_once(J.classify_log_lines(batch), columns, new_workspace(batch.sparkSession, "parsed-stream"))
+        _write_batch(J.accepted_rows(classified, STAGING_EVENTS), f"{staging}/batch={batch_id}")
+        _write_batch(J.rejected_rows(classified, columns), f"{quarantine}/batch={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, once)
 
