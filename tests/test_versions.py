@@ -7,6 +7,7 @@ import json
 import os
 import random
 import tempfile
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tests.compare import assert_same_bag, spark_rows
 from tests.conftest import data_dir
 from tunestar.operators import star as S
 from tunestar.operators.keys import with_ordered_id
+from tunestar.session import shared_root
 from tunestar.sources import json_load as J
 from tunestar.sources import tables as T
 from tunestar.warehouse import Warehouse, track_ids
@@ -161,6 +163,22 @@ def test_failed_load_changes_nothing(spark):
     assert len(shared) == 1 and all(old[r] == new[r] for r in shared) and len(set(new.values())) == len(new) == 3
 
 
+@pytest.mark.parametrize("kind", ["published"])
+def test_only_rejected_lines_are_stored_as_text_again(spark, kind):
+    lines = spark.createDataFrame([("a.json", 1, line(1, 1000)), ("a.json", 2, "{"), ("a.json", 3, " ")], "path string, line_no long, line string")
+    songs = spark.createDataFrame([(str(k), body) for k, body in enumerate(CATALOGUE)], "path string, body string")
+    stored = f"{shared_root(spark)}/tunestar/parsed-*/_status=*/*.parquet"
+    before = set(glob(stored))
+    if kind == "published":
+        assert PublishedWarehouse(spark, folder("wh")).load(lines, songs, folder("q")).published
+    else:
+        wh = CorrectableWarehouse(spark, folder("wh"))
+        wh.load_catalogue(songs, folder("q"))
+        wh.deliver(lines)
+    files = [f for f in set(glob(stored)) - before if "line" in spark.read.parquet(f).columns]
+    assert [r.line for r in spark.read.parquet(*files).orderBy(F.col("line").asc_nulls_first()).collect()] == [None, "{"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_keyed_star_has_unique_keys(spark, scale):
     events, songs = T.listen_events(spark, data_dir(scale)), T.song_catalog(spark, data_dir(scale))

@@ -54,7 +54,10 @@ def _convert(raw: Column, col: ColumnSpec) -> tuple[Column, Column]:
         return value, F.lit(False)
     if t in ("int", "bigint", "double"):
         # A cast alone also takes forms such as '1.5d'.
-        value = F.when(F.trim(text).rlike(_NUMBER), text.try_cast(t))
+        value = text.try_cast(t)
+        form = F.trim(text).rlike(_NUMBER)
+        # Whole numbers that are written back as the same text need no look at their form.
+        value = F.when(form if t == "double" else (value.cast("string") == text) | form, value)
     elif t == "timestamp_ntz":
         ms = text.try_cast("bigint")
         value = epoch_millis_to_timestamp(ms)

@@ -20,7 +20,7 @@ from tunestar.operators.constraints import enforce_not_null
 from tunestar.operators.keys import with_ordered_id
 from tunestar.plans import audits
 from tunestar.schema import ALL_TABLES, SPECS
-from tunestar.session import materialize
+from tunestar.session import materialize, new_workspace
 from tunestar.sources import json_load as J
 from tunestar.warehouse.versions import Change, VersionedTables
 
@@ -79,7 +79,7 @@ class PublishedWarehouse:
                 ("staging_events", J.classify_log_lines(log_lines), ["path", "line_no", "line"], "events"),
                 ("staging_songs", J.classify_song_files(song_files), ["path", "body"], "songs"),
             ):
-                parsed = materialize(classified)
+                parsed = J.parsed_once(classified, columns, new_workspace(self.tables.spark, f"parsed-{name}"))
                 J.rejected_rows(parsed, columns).write.parquet(f"{quarantine}/{folder}")
                 change.replace(name, J.accepted_rows(parsed, SPECS[name]))
             write_star(change)
