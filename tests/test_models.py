@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tunestar import jobs
+from tunestar.ml import recommend
 from tunestar.plans import activity
 
 
@@ -75,3 +76,17 @@ def test_segments_repeat_with_the_same_seed(spark):
     first = {r.user_id: r.segment for r in jobs.user_segments(spark, data_dir("sf0.01")).collect()}
     second = {r.user_id: r.segment for r in jobs.user_segments(spark, data_dir("sf0.01")).collect()}
     assert first == second
+
+
+def test_recommendations_read_the_songplays_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(user):
+        read.add(1)
+        return user
+
+    plays = [(u, f"s{(u * k) % 11}") for u in range(1, 9) for k in range(1, 6)]
+    fact = spark.createDataFrame(plays, "user_id int, song_id string").select(counted.asNondeterministic()("user_id").alias("user_id"), "song_id")
+    assert recommend.recommend_songs(fact, k=2, max_iter=1).count() > 0
+    assert read.value == len(plays)

@@ -15,6 +15,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import materialize
+
 
 def dense_index(values: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
     """Map each distinct value of `col` to a dense int in [0, n).
@@ -36,9 +38,10 @@ def dense_index(values: DataFrame, col: str, out: str, partitions: int | None =
 
 def recommend_songs(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 3) -> DataFrame:
     """Top-k unplayed catalogue songs per user: user_id, rank, song_id, score."""
-    counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    # Counted once: the index, the model and the search for unplayed songs all read the counts.
+    counts = materialize(fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
     index = dense_index(counts, "song_id", "song_ix")
-    ratings = counts.join(index, "song_id")
+    ratings = materialize(counts.join(index, "song_id"))
     als = ALS(
         userCol="user_id", itemCol="song_ix", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=max_iter,
         regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed,
