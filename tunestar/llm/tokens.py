@@ -7,8 +7,9 @@ from functools import cache
 
 import tiktoken
 
-# How byte-level BPE tokenizers cut a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE tokenizers cut a text before merging.  Possessive repeats match the
+# same pieces as greedy ones here, without keeping places to return to.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
