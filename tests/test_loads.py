@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import decimal
 import os
+import re
 import uuid
 
 import duckdb
@@ -198,3 +199,12 @@ def test_inventory_and_late_lines_agree(spark):
     assert bad == 0
     late = jobs.late_log_lines(spark, data_dir("sf0.01"))
     assert late.where("days_late > 0").count() == inv.agg(F.sum("n_late")).first()[0]
+
+
+def test_the_jvm_compiles_the_code_of_a_load(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/log_lines.parquet")
+    J.classify_log_lines(lines).createOrReplaceTempView("classified_lines")
+    plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM classified_lines").first()[0]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) <= 8000

@@ -7,7 +7,8 @@ import json
 import os
 import random
 import tempfile
-from glob import glob
+from glob import escape, glob
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,19 @@ def test_only_rejected_lines_are_stored_as_text_again(spark, kind):
     assert [r.line for r in spark.read.parquet(*files).orderBy(F.col("line").asc_nulls_first()).collect()] == [None, "{"]
 
 
+def test_accepted_lines_are_parsed_into_the_staging_table(spark):
+    # A made-up delivery with a broken and a blank line.
+    lines = spark.createDataFrame([("a.json", 1, line(1, 1000)), ("a.json", 2, "{"), ("a.json", 3, " ")], "path string, line_no long, line string")
+    wh = CorrectableWarehouse(spark, folder("wh"))
+    wh.load_catalogue(spark.createDataFrame([(str(k), body) for k, body in enumerate(CATALOGUE)], "path string, body string"), folder("q"))
+    wh.deliver(lines)
+    stored = [unquote(f).removeprefix("file:") for f in wh.tables.version().files["staging_events"]]
+    assert stored == glob(f"{escape(wh.tables.root)}/staging_events/*/_status=accepted/*.parquet")
+    assert [r.line for r in spark.read.parquet(*stored).collect()] == [None]
+    assert_same_bag(spark_rows(wh.read("staging_events")), spark_rows(J.load_staging_events(lines)))
+    assert [(r.line_no, r.line) for r in wh.read("rejected_lines").collect()] == [(2, "{")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_keyed_star_has_unique_keys(spark, scale):
     events, songs = T.listen_events(spark, data_dir(scale)), T.song_catalog(spark, data_dir(scale))

@@ -6,7 +6,7 @@ Rules (shared by the activity log and the song catalogue):
 * Any other record must be exactly one JSON object with no repeated key.  The
   text is parsed once as the JSON array ``[<text>,"<hash of the text>"]``: two
   objects on one line, trailing text, truncation, a repeated key or a non-object
-  all fail that parse or the check for exactly these two elements.
+  all fail that parse or the check that the hash comes second.
 * Keys map by exact name to the spec's columns, or a list of JSON paths gives
   each column its place in the object.  Missing keys and JSON nulls give NULL;
   unknown keys are ignored.
@@ -94,12 +94,8 @@ def classify(records: DataFrame, spec: TableSpec, text_col: str, paths: Sequence
         raw = F.struct(*[F.try_variant_get(variant, p, "string").alias(c.name) for p, c in zip(places, spec.columns, strict=True)])
     else:
         raise ValueError(f"{len(paths)} paths for the {len(spec.columns)} columns of {spec.name}")
-    # The text cannot hold its own hash, so it cannot pass as the second element.
-    single = (
-        (F.array_size(F.try_variant_get(variant, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(variant, "$[1]", "string") == mark)
-        & text.rlike(r"^\s*[{]")
-    )
+    # The text cannot hold its own hash, so a hash in second place ends an array of two.
+    single = (F.try_variant_get(variant, "$[1]", "string") == mark) & text.rlike(r"^\s*[{]")
     staged = records.withColumn("_parsed", parsed).select(
         *keep, text.rlike(r"^\s*$").alias("_blank"), single.alias("_single"), raw.alias("_raw")
     )

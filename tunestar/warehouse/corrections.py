@@ -13,6 +13,8 @@ Each delivery is one change of `VersionedTables`: readers see all of it or nothi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +85,15 @@ class CorrectableWarehouse:
         paths = materialize(lines.select("path").distinct())
         first, last = paths.agg(F.min("path"), F.max("path")).first()
         among = F.col("path").between(first, last)
-        parsed = materialize(J.classify_log_lines(lines))
+        # Accepted lines are parsed straight into files of the staging table.
+        parsed = J.parsed_once(J.classify_log_lines(lines), ["line_no", "line"], f"{self.tables.root}/staging_events/{uuid.uuid4().hex}")
+        accepted = parsed.where(F.col("_status") == J.ACCEPTED)
         events = change.base.read("staging_events")
-        new = parsed.where(F.col("_status") == J.ACCEPTED).select(*events.columns)
-        changed = self._changed_plays(events.where(among).join(paths, "path", "left_semi"), new)
-        for name, rows in (("staging_events", new), (REJECTED, J.rejected_rows(parsed, ["path", "line_no", "line"]))):
-            change.remove(name, paths, ["path"], among)
-            change.append(name, rows)
+        changed = self._changed_plays(events.where(among).join(paths, "path", "left_semi"), accepted.select(*events.columns))
+        change.remove("staging_events", paths, ["path"], among)
+        change.adopt("staging_events", accepted)
+        change.remove(REJECTED, paths, ["path"], among)
+        change.append(REJECTED, J.rejected_rows(parsed, ["path", "line_no", "line"]))
 
         plays = changed.select("*", F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
         self._follow(change, "dm_users", plays)

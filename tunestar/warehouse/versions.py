@@ -97,9 +97,17 @@ class Change:
         folder = f"{self.tables.root}/{name}/{uuid.uuid4().hex}"
         schema = self.tables.read_files(name, []).schema
         rows.select(*[F.col(f"`{c.name}`").cast(c.dataType) for c in schema]).write.parquet(folder)
+        self.adopt(name, self.tables.spark.read.schema(schema).parquet(folder))
+
+    def adopt(self, name: str, stored: DataFrame) -> None:
+        """Append rows that are already stored, without writing them again.
+
+        `stored` reads all rows of some Parquet files that hold the table's columns,
+        with its types; other columns are ignored.  The files belong to the table then.
+        """
         # Files without rows hold nothing to keep.
-        written = self.tables.spark.read.schema(schema).parquet(folder).select(F.col("_metadata.file_path").alias("file")).distinct()
-        self.gained.setdefault(name, []).extend(r.file for r in written.collect())
+        files = stored.select(F.col("_metadata.file_path").alias("file")).distinct()
+        self.gained.setdefault(name, []).extend(r.file for r in files.collect())
 
     def clear(self, name: str) -> None:
         self.lost.setdefault(name, []).extend(self.files(name))
