@@ -193,6 +193,25 @@ def test_accepted_lines_are_parsed_into_the_staging_table(spark):
     assert [(r.line_no, r.line) for r in wh.read("rejected_lines").collect()] == [(2, "{")]
 
 
+def test_a_delivery_reads_its_lines_once(spark):
+    wh = CorrectableWarehouse(spark, folder("wh"))
+    wh.load_catalogue(spark.createDataFrame([(str(k), body) for k, body in enumerate(CATALOGUE)], "path string, body string"), folder("q"))
+    read = spark.sparkContext.accumulator(0)
+
+    def deliver(*lines):
+        given = spark.sparkContext.parallelize(lines, 2).map(lambda row: (read.add(1), row)[1])
+        wh.deliver(spark.createDataFrame(given, "path string, line_no int, line string"))
+
+    deliver(("a.json", 1, line(1, 1000)), ("a.json", 2, line(2, 2000)), ("b.json", 1, line(3, 3000)))
+    assert read.value == 3
+    # A file that now holds blank lines only is withdrawn, and one without any line is not delivered.
+    deliver(("a.json", 1, " "))
+    assert read.value == 4
+    assert [r.userId for r in wh.read("staging_events").collect()] == [3] == [r.user_id for r in wh.read("ft_songplays").collect()]
+    deliver()
+    assert [r.userId for r in wh.read("staging_events").collect()] == [3] == [r.user_id for r in wh.read("dm_users").collect()]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_keyed_star_has_unique_keys(spark, scale):
     events, songs = T.listen_events(spark, data_dir(scale)), T.song_catalog(spark, data_dir(scale))

@@ -187,10 +187,11 @@ def song_load_errors(files: DataFrame) -> DataFrame:
     return rejected_rows(classify_song_files(files), ["path", "body"])
 
 
-def parsed_once(classified: DataFrame, texts: Sequence[str], folder: str) -> DataFrame:
-    """Parse now, store the records that aren't blank in the new `folder`, split by
-    status, and read them from there.  Only rejected ones keep the columns `texts`."""
+def parsed_once(classified: DataFrame, texts: Sequence[str], folder: str, blanks: bool = False) -> DataFrame:
+    """Parse now, store the records in the new `folder`, split by status, and read them
+    from there.  Only rejected ones keep the columns `texts`, and blank ones are left
+    out unless `blanks` is set."""
     status = F.col("_status")
-    kept = classified.where(status != BLANK).select(*[F.when(status == REJECTED, F.col(c)).alias(c) if c in texts else c for c in classified.columns])
+    kept = (classified if blanks else classified.where(status != BLANK)).select(*[F.when(status == REJECTED, F.col(c)).alias(c) if c in texts else c for c in classified.columns])
     kept.write.partitionBy("_status").parquet(folder)
     return classified.sparkSession.read.schema(kept.schema).parquet(folder)

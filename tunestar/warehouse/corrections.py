@@ -82,16 +82,18 @@ class CorrectableWarehouse:
     def deliver(self, lines: DataFrame) -> None:
         """Replace these files' rows in staging and bring the star up to date."""
         change = self.tables.change()
-        paths = materialize(lines.select("path").distinct())
+        # Accepted lines are parsed straight into files of the staging table.  Blank ones
+        # are kept beside them, so that `lines` is read once and still gives all paths.
+        folder = f"{self.tables.root}/staging_events/{uuid.uuid4().hex}"
+        parsed = J.parsed_once(J.classify_log_lines(lines), ["line_no", "line"], folder, blanks=True)
+        accepted = parsed.where(F.col("_status") == J.ACCEPTED)
+        stored = materialize(parsed.select("path", "_status", F.col("_metadata.file_path").alias("file")).distinct())
+        paths = stored.select("path").distinct()
         first, last = paths.agg(F.min("path"), F.max("path")).first()
         among = F.col("path").between(first, last)
-        # Accepted lines are parsed straight into files of the staging table.
-        parsed = J.parsed_once(J.classify_log_lines(lines), ["line_no", "line"], f"{self.tables.root}/staging_events/{uuid.uuid4().hex}")
-        accepted = parsed.where(F.col("_status") == J.ACCEPTED)
-        events = change.base.read("staging_events")
-        changed = self._changed_plays(events.where(among).join(paths, "path", "left_semi"), accepted.select(*events.columns))
-        change.remove("staging_events", paths, ["path"], among)
-        change.adopt("staging_events", accepted)
+        replaced = self.tables.read_files("staging_events", change.remove("staging_events", paths, ["path"], among))
+        changed = self._changed_plays(replaced.join(paths, "path", "left_semi"), accepted.select(*replaced.columns))
+        change.adopt("staging_events", [r.file for r in stored.where(F.col("_status") == J.ACCEPTED).select("file").distinct().collect()])
         change.remove(REJECTED, paths, ["path"], among)
         change.append(REJECTED, J.rejected_rows(parsed, ["path", "line_no", "line"]))
 
@@ -131,7 +133,9 @@ class CorrectableWarehouse:
         both = delta.withColumn("held", F.lit(0)).union(held.where(among).select(*columns, F.lit(0), "lines"))
         total = both.groupBy(*columns).agg(F.sum("lines").alias("change"), F.sum("held").alias("held")).where("change <> 0")
         turned = materialize(total.where((F.col("held") == 0) != (F.col("held") + F.col("change") == 0)))
-        change.remove(name, turned.where("held > 0"), columns, among)
+        gone = turned.where("held > 0")
+        if not gone.isEmpty():
+            change.remove(name, gone, columns, among)
         fresh = turned.where("held = 0").select(*columns)
         if name == "dm_time":
             fresh = fresh.select("start_time", *calendar_parts(F.col("start_time")))

@@ -12,8 +12,9 @@ in use names can be deleted by the storage's own retention rules.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,17 +98,19 @@ class Change:
         folder = f"{self.tables.root}/{name}/{uuid.uuid4().hex}"
         schema = self.tables.read_files(name, []).schema
         rows.select(*[F.col(f"`{c.name}`").cast(c.dataType) for c in schema]).write.parquet(folder)
-        self.adopt(name, self.tables.spark.read.schema(schema).parquet(folder))
+        stored = self.tables.spark.read.schema(schema).parquet(folder)
+        # The storage's listing names the files, but writes file:///a for file:/a.
+        # Without any row there is nothing to keep.
+        self.adopt(name, [] if stored.isEmpty() else [re.sub("^([a-z]+):///", r"\1:/", f) for f in stored.inputFiles()])
 
-    def adopt(self, name: str, stored: DataFrame) -> None:
-        """Append rows that are already stored, without writing them again.
+    def adopt(self, name: str, files: Iterable[str]) -> None:
+        """Append rows that are already stored, without writing or reading them again.
 
-        `stored` reads all rows of some Parquet files that hold the table's columns,
-        with its types; other columns are ignored.  The files belong to the table then.
+        `files` are Parquet files, named as `_metadata.file_path` has them, that hold the
+        table's columns with its types; other columns are ignored.  They belong to the
+        table then.
         """
-        # Files without rows hold nothing to keep.
-        files = stored.select(F.col("_metadata.file_path").alias("file")).distinct()
-        self.gained.setdefault(name, []).extend(r.file for r in files.collect())
+        self.gained.setdefault(name, []).extend(files)
 
     def clear(self, name: str) -> None:
         self.lost.setdefault(name, []).extend(self.files(name))
@@ -117,23 +120,25 @@ class Change:
         self.append(name, rows)
         self.lost.setdefault(name, []).extend(old)
 
-    def remove(self, name: str, keys: DataFrame, columns: list[str], among: Column | None = None) -> None:
+    def remove(self, name: str, keys: DataFrame, columns: list[str], among: Column | None = None) -> list[str]:
         """Remove the rows that equal a row of `keys` in `columns` (NULL equals NULL).
+        Returns the files that held them, which are replaced.
 
         `among` is a condition that all of them meet, such as a period; it lets the
         search skip files by their statistics.
         """
         if not self.files(name):
-            return
+            return []
         found = self.read(name).where(F.lit(True) if among is None else among).select(*columns, F.col("_metadata.file_path").alias("file"))
         keys = keys.select(*columns).alias("k")
         held = found.alias("r").join(keys, self._same("r", columns), "left_semi").select("file").distinct().collect()
         files = [r.file for r in held]
         if not files:
-            return
+            return []
         rest = self.tables.read_files(name, files).alias("r").join(keys, self._same("r", columns), "left_anti")
         self.append(name, rest)
         self.lost.setdefault(name, []).extend(files)
+        return files
 
     @staticmethod
     def _same(rows: str, columns: list[str]) -> list[Column]:
