@@ -25,7 +25,7 @@ from tunestar.warehouse.corrections import COMPACT_AFTER, CorrectableWarehouse
 from tunestar.warehouse.erasure import erase_cancelled_users
 from tunestar.warehouse.incremental import IncrementalLogLoader
 from tunestar.warehouse.keyed import build_keyed_star
-from tunestar.warehouse.publish import SCHEMAS, PublishedWarehouse
+from tunestar.warehouse.publish import SCHEMAS, PublishedWarehouse, with_kept_ids
 from tunestar.warehouse.versions import VersionedTables
 
 
@@ -164,6 +164,16 @@ def test_failed_load_changes_nothing(spark):
     assert len(shared) == 1 and all(old[r] == new[r] for r in shared) and len(set(new.values())) == len(new) == 3
 
 
+def test_kept_ids_need_one_look_at_the_old_songplays(spark):
+    schema = "start_time timestamp_ntz, user_id int, level string, song_id string, artist_id string, session_id int, location string, user_agent string"
+    plays = [(None, user, "free", None if user == 2 else "S", "A", 1, None, "agent") for user in range(5)]
+    read = spark.sparkContext.accumulator(0)
+    old = spark.sparkContext.parallelize([(70 + p[1], *p) for p in plays[1:4]], 2).map(lambda row: (read.add(1), row)[1])
+    rows = with_kept_ids(spark.createDataFrame(plays, schema), spark.createDataFrame(old, f"songplay_id long, {schema}"), 100)
+    assert sorted((r.user_id, r.songplay_id) for r in rows.collect()) == [(0, 100), (1, 71), (2, 72), (3, 73), (4, 101)]
+    assert read.value == 3
+
+
 @pytest.mark.parametrize("kind", ["published"])
 def test_only_rejected_lines_are_stored_as_text_again(spark, kind):
     lines = spark.createDataFrame([("a.json", 1, line(1, 1000)), ("a.json", 2, "{"), ("a.json", 3, " ")], "path string, line_no long, line string")

@@ -47,11 +47,10 @@ def first_new_id(change: Change) -> int:
 
 def with_kept_ids(rows: DataFrame, stored: DataFrame, start: int) -> DataFrame:
     """Fact rows with the id of the equal stored row, or else a new one from `start` on."""
-    rows = materialize(rows)
     same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in S.FACT_COLUMNS]
-    kept = rows.alias("n").join(stored.alias("o"), same).select("o.songplay_id", *[f"n.{c}" for c in S.FACT_COLUMNS])
-    fresh = rows.alias("n").join(stored.alias("o"), same, "left_anti")
-    return kept.union(with_ordered_id(fresh, "songplay_id", start))
+    matched = materialize(rows.alias("n").join(stored.alias("o"), same, "left").select("o.songplay_id", *[f"n.{c}" for c in S.FACT_COLUMNS]))
+    fresh = matched.where("songplay_id is null").drop("songplay_id")
+    return matched.where("songplay_id is not null").union(with_ordered_id(fresh, "songplay_id", start))
 
 
 def write_star(change: Change) -> None:
